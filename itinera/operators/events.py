@@ -21,19 +21,26 @@ from pyspark.sql import functions as F
 from itinera.functions.json import json_field_type, json_scalar_text, json_string, parse_payload
 from itinera.functions.time import hours_between, iso_week_start, seconds_between, utc_date
 from itinera.operators.core import first_per_key, rate
-from itinera.schemas import REQUIRED_EVENT_FIELDS
+from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
 ENTITY = ["entity_type", "entity_id"]
 
 # Delivery preference when an event arrives more than once: the original
 # delivery is the earliest received, then the earliest loaded (NULL first).
-DELIVERY_ORDER = [F.col("received_at").asc_nulls_first(), F.col("loaded_at").asc_nulls_first()]
+def delivery_order() -> list[Column]:
+    """Earliest received, then earliest loaded (NULL first); remaining ties keep the most complete
+    delivery, then the smallest values, so the choice never depends on input order."""
+    rest = [F.col(c).asc_nulls_last() for c in EVENT_COLUMNS if c not in ("event_id", "received_at", "loaded_at")]
+    return [F.col("received_at").asc_nulls_first(), F.col("loaded_at").asc_nulls_first(), *rest]
 
 # Lifecycle order within an entity or a journey: event time, then the
 # producer's sequence number (NULL first), then event id.
-EVENT_ORDER = [F.col("occurred_at").asc(), F.col("sequence_number").asc_nulls_first(), F.col("event_id").asc()]
-EVENT_ORDER_DESC = [F.col("occurred_at").desc(), F.col("sequence_number").desc_nulls_last(),
-                    F.col("event_id").desc()]
+def event_order() -> list[Column]:
+    return [F.col("occurred_at").asc(), F.col("sequence_number").asc_nulls_first(), F.col("event_id").asc()]
+
+
+def event_order_desc() -> list[Column]:
+    return [F.col("occurred_at").desc(), F.col("sequence_number").desc_nulls_last(), F.col("event_id").desc()]
 
 # Funnel steps of a booking journey, in order.
 FUNNEL_STEPS = ("search_performed", "search_result_clicked", "booking_approved", "payment_charged")
@@ -65,7 +72,7 @@ def prod_lifecycle_events(events: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its original delivery, unchanged."""
-    return first_per_key(events, ["event_id"], DELIVERY_ORDER)
+    return first_per_key(events, ["event_id"], delivery_order())
 
 
 def state_events(events: DataFrame) -> DataFrame:
@@ -75,14 +82,14 @@ def state_events(events: DataFrame) -> DataFrame:
 
 def current_state(events: DataFrame) -> DataFrame:
     """Each entity's latest status and the time it was set."""
-    last = first_per_key(state_events(events), ENTITY, EVENT_ORDER_DESC)
+    last = first_per_key(state_events(events), ENTITY, event_order_desc())
     return last.select(*ENTITY, F.col("new_status").alias("current_status"),
                        F.col("occurred_at").alias("status_since"))
 
 
 def chain_gaps(events: DataFrame) -> DataFrame:
     """Events whose claimed previous status is not the new status of the entity's prior event."""
-    w = Window.partitionBy(*ENTITY).orderBy(*EVENT_ORDER)
+    w = Window.partitionBy(*ENTITY).orderBy(*event_order())
     e = state_events(events).withColumn("expected_previous_status", F.lag("new_status").over(w))
     gaps = e.where(F.col("expected_previous_status").isNotNull()
                    & ~F.col("previous_status").eqNullSafe(F.col("expected_previous_status")))
@@ -96,7 +103,7 @@ def journey_events(events: DataFrame) -> DataFrame:
 
 
 def _numbered_journeys(events: DataFrame) -> DataFrame:
-    w = Window.partitionBy("correlation_id").orderBy(*EVENT_ORDER)
+    w = Window.partitionBy("correlation_id").orderBy(*event_order())
     return journey_events(events).withColumn("step_no", F.row_number().over(w))
 
 
@@ -189,7 +196,7 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
 def payment_retries(events: DataFrame, window_seconds: float = 86400.0) -> DataFrame:
     """Retries (failed to processing) on payment entities and the time since the failure before them."""
     pay = state_events(events).where(F.col("entity_type") == "payment")
-    w = Window.partitionBy("entity_id").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("entity_id").orderBy(*event_order()).rowsBetween(Window.unboundedPreceding, -1)
     failed_at = F.last(F.when(F.col("new_status") == "failed", F.col("occurred_at")), ignorenulls=True).over(w)
     retries = (pay.withColumn("failed_at", failed_at)
                .where((F.col("previous_status") == "failed") & (F.col("new_status") == "processing")))
@@ -201,7 +208,7 @@ def payment_retries(events: DataFrame, window_seconds: float = 86400.0) -> DataF
 
 def time_in_status_events(events: DataFrame) -> DataFrame:
     """Time each entity spends in each status, closed by the entity's next event."""
-    w = Window.partitionBy(*ENTITY).orderBy(*EVENT_ORDER)
+    w = Window.partitionBy(*ENTITY).orderBy(*event_order())
     stays = (state_events(events).withColumn("_next", F.lead("occurred_at").over(w))
              .withColumn("_stay", seconds_between("occurred_at", "_next")))
     return stays.groupBy("entity_type", F.col("new_status").alias("status")).agg(
@@ -215,7 +222,7 @@ def time_in_status_events(events: DataFrame) -> DataFrame:
 def approval_latency_by_group(events: DataFrame) -> DataFrame:
     """Time from a booking's request to its approval, per approver group named in the request."""
     bookings = state_events(events).where(F.col("entity_type") == "booking")
-    ordered = Window.partitionBy("entity_id").orderBy(*EVENT_ORDER)
+    ordered = Window.partitionBy("entity_id").orderBy(*event_order())
     whole = Window.partitionBy("entity_id")
     ranked = bookings.withColumn("_pos", F.row_number().over(ordered))
     requested = F.min(F.when(F.col("new_status") == "requested",

@@ -20,16 +20,16 @@ from itinera.operators.payments import money
 
 # Night order within a reservation; repeated nights are ordered by their values
 # so that the result does not depend on input order.
-_NIGHT_ORDER = [F.col("snapshot_date").asc(), F.col("status").asc_nulls_first(),
-                F.col("company_id").asc_nulls_first(), F.col("traveler_id").asc_nulls_first(),
-                F.col("amount_usd").asc_nulls_first()]
+def _night_order() -> list:
+    return [F.col("snapshot_date").asc(), F.col("status").asc_nulls_first(), F.col("company_id").asc_nulls_first(),
+            F.col("traveler_id").asc_nulls_first(), F.col("amount_usd").asc_nulls_first()]
 
 TERMINAL_STATUSES = ("completed", "cancelled")
 
 
 def snapshot_transitions(snapshots: DataFrame) -> DataFrame:
     """Nights whose status differs from the previous available night; first sight kept unless NULL."""
-    w = Window.partitionBy("reservation_id").orderBy(*_NIGHT_ORDER)
+    w = Window.partitionBy("reservation_id").orderBy(*_night_order())
     prev = F.lag("status").over(w)
     return (snapshots.withColumn("previous_status", prev)
             .where(~F.col("status").eqNullSafe(F.col("previous_status"))))
@@ -37,7 +37,7 @@ def snapshot_transitions(snapshots: DataFrame) -> DataFrame:
 
 def scd2_intervals(transitions: DataFrame) -> DataFrame:
     """Status intervals ``[valid_from, valid_to)``; the open interval is current."""
-    w = Window.partitionBy("reservation_id").orderBy(*_NIGHT_ORDER)
+    w = Window.partitionBy("reservation_id").orderBy(*_night_order())
     return transitions.select(
         "reservation_id", "previous_status", F.col("status").alias("new_status"),
         F.col("snapshot_date").alias("valid_from"),
@@ -73,7 +73,7 @@ def disappearances(snapshots: DataFrame) -> DataFrame:
     latest = snapshots.agg(F.max("snapshot_date")).scalar()
     last = snapshots.groupBy("reservation_id").agg(
         F.max("snapshot_date").alias("last_seen"),
-        F.max_by("status", F.struct("snapshot_date", F.col("status").isNotNull())).alias("last_status"))
+        F.max_by("status", F.struct("snapshot_date", F.col("status").isNotNull(), "status")).alias("last_status"))
     gone = last.where(F.col("last_seen") < latest)
     return gone.select("reservation_id", "last_seen",
                        F.datediff(latest, F.col("last_seen")).cast("int").alias("nights_absent"),

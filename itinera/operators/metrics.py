@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from itinera.functions.time import iso_week_start, month_start, utc_date
 from itinera.operators.core import rate
 
-SUCCEEDED = F.col("final_status") == "succeeded"
-FAILED = F.col("final_status") == "failed"
+def succeeded() -> Column:
+    return F.col("final_status") == "succeeded"
+
+
+def failed() -> Column:
+    return F.col("final_status") == "failed"
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,9 @@ class Metric:
 
 
 MEASURES = {
-    "total_revenue": Measure("total_revenue", lambda: F.sum(F.when(SUCCEEDED, F.col("amount_usd")))),
+    "total_revenue": Measure("total_revenue", lambda: F.sum(F.when(succeeded(), F.col("amount_usd")))),
     "payment_count": Measure("payment_count", lambda: F.count("payment_key")),
-    "failed_payment_count": Measure("failed_payment_count", lambda: F.count_if(FAILED)),
+    "failed_payment_count": Measure("failed_payment_count", lambda: F.count_if(failed())),
 }
 
 METRICS = {
@@ -130,7 +134,7 @@ def daily_company_payment_metrics(fact: DataFrame) -> DataFrame:
 def refund_rate_by_company_month(fact: DataFrame) -> DataFrame:
     """Share of settled payments later refunded, and the refunded amount, per company and month."""
     refunded = F.col("final_status") == "refunded"
-    settled = fact.where(SUCCEEDED | refunded)
+    settled = fact.where(succeeded() | refunded)
     agg = settled.groupBy("company_id", month_start("initiated_at").alias("month")).agg(
         F.count(F.lit(1)).alias("settled_payments"),
         F.count_if(refunded).alias("refunded_payments"),
