@@ -92,6 +92,7 @@ def flag_prior_failure(payments: DataFrame, lookback: timedelta = LOOKBACK,
     ``payments`` holds one row per payment with ``reservation_id``,
     ``final_status``, ``initiated_at`` and ``resolved_at``. The flag is never NULL.
     """
+    payments = payments.drop(flag)
     span = int(lookback.total_seconds() * 1_000_000)
     bucket_size = max(span, MICROS_PER_DAY)
     start_t = epoch_micros("initiated_at")
@@ -120,6 +121,7 @@ def flag_prior_failure_by_join(payments: DataFrame, lookback: timedelta = LOOKBA
     Exact and simple; its cost grows with the square of a reservation's
     payment count, so ``flag_prior_failure`` is the default.
     """
+    payments = payments.drop(flag)
     span = int(lookback.total_seconds() * 1_000_000)
     failed = payments.where((F.col("final_status") == "failed") & F.col("resolved_at").isNotNull()).select(
         F.col("reservation_id").alias("_f_res"), F.col("payment_key").alias("_f_key"),
