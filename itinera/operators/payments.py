@@ -45,9 +45,20 @@ def stage_payment_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+# Columns that break ties between versions of one interaction written at the same
+# instant: the most complete version wins, then the smallest values.
+VERSION_TIEBREAK = ("status", "action", "payment_id", "reservation_id", "amount_usd", "payment_method",
+                    "payment_policy", "created_at")
+
+
+def version_order() -> list:
+    """Latest ``updated_at`` first (NULL lowest); ties broken by value so the choice never depends on input order."""
+    return [F.col("updated_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in VERSION_TIEBREAK]]
+
+
 def latest_per_interaction(staged: DataFrame) -> DataFrame:
-    """One row per ``payment_event_id``: the one written last (NULL ``updated_at`` ranks lowest)."""
-    return first_per_key(staged, ["payment_event_id"], [F.col("updated_at").desc_nulls_last()])
+    """One row per ``payment_event_id``: the one written last."""
+    return first_per_key(staged, ["payment_event_id"], version_order())
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:

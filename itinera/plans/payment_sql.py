@@ -11,8 +11,11 @@ _MONEY = "try_cast(amount_usd AS DECIMAL(38, 9))"
 STAGED_ROWS = (f"staged_rows AS (SELECT id AS payment_event_id, nullif(payment_id, '') AS payment_id, "
                f"reservation_id, action, status, {_MONEY} AS amount_usd, payment_method, payment_policy, "
                f"created_at, updated_at FROM raw_payments)")
+VERSION_ORDER = ("updated_at DESC NULLS LAST, status ASC NULLS LAST, action ASC NULLS LAST, payment_id ASC NULLS LAST, "
+                 "reservation_id ASC NULLS LAST, amount_usd ASC NULLS LAST, payment_method ASC NULLS LAST, "
+                 "payment_policy ASC NULLS LAST, created_at ASC NULLS LAST")
 STAGED = (f"{STAGED_ROWS}, staged AS (SELECT * FROM staged_rows QUALIFY row_number() OVER ("
-          f"PARTITION BY payment_event_id ORDER BY updated_at DESC NULLS LAST) = 1)")
+          f"PARTITION BY payment_event_id ORDER BY {VERSION_ORDER}) = 1)")
 
 _NIGHT_ORDER = ("snapshot_date ASC, status ASC NULLS FIRST, company_id ASC NULLS FIRST, "
                 "traveler_id ASC NULLS FIRST, amount_usd ASC NULLS FIRST")
