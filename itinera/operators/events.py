@@ -115,15 +115,25 @@ def journey_steps(events: DataFrame) -> DataFrame:
                         json_scalar_text(parse_payload("payload"), "$.amount_usd").alias("amount_usd"))
 
 
+def _journey_position() -> Column:
+    """Sortable position of an event within its journey: time, sequence (NULL first), id."""
+    return F.struct("occurred_at", F.coalesce(F.col("sequence_number").isNotNull(), F.lit(False)).alias("has_seq"),
+                    "sequence_number", "event_id")
+
+
 def journey_summaries(events: DataFrame) -> DataFrame:
-    """One row per journey: whose it is, when it started and ended, its steps and services."""
-    steps = _numbered_journeys(events)
-    agg = steps.groupBy("correlation_id").agg(
-        F.min_by("subject_user_id", "step_no").alias("subject_user_id"),
+    """One row per journey: whose it is, when it started and ended, its steps and services.
+
+    A single aggregation with map-side combine: even a very large journey is
+    reduced in every map task before its rows meet in one place.
+    """
+    kept = journey_events(events).withColumn("_pos", _journey_position())
+    agg = kept.groupBy("correlation_id").agg(
+        F.min_by("subject_user_id", "_pos").alias("subject_user_id"),
         F.min("occurred_at").alias("started_at"),
         F.max("occurred_at").alias("ended_at"),
         F.count(F.lit(1)).alias("event_count"),
-        F.sort_array(F.collect_list(F.struct("step_no", "event_name"))).alias("_steps"),
+        F.sort_array(F.collect_list(F.struct(F.col("_pos").alias("pos"), "event_name"))).alias("_steps"),
         F.sort_array(F.collect_set("source_service")).alias("services"),
     )
     return agg.select("correlation_id", "subject_user_id", "started_at", "ended_at", "event_count",
@@ -134,30 +144,32 @@ def journey_summaries(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
     """Journeys reaching each step in order, other events allowed between steps.
 
-    Only step events travel to the per-journey aggregation; each journey's
-    step names are folded with a greedy in-order match, which finds the
-    longest prefix of ``steps`` occurring as a subsequence.
+    Step k is reached at the first step-k event after the position where step
+    k-1 was reached (a greedy in-order match, which finds the longest prefix of
+    ``steps`` occurring as a subsequence). Each step is one aggregation of
+    ``min(position)`` per journey, joined to the previous step's one row per
+    journey, so no journey's events are ever collected together.
     """
     base = dedup_events(filter_environment(valid_envelope(events)).where(F.col("correlation_id").isNotNull()))
-    step_events = base.where(F.col("event_name").isin(list(steps)))
-    per_journey = step_events.groupBy("correlation_id").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "occurred_at", F.coalesce(F.col("sequence_number").isNotNull(), F.lit(False)).alias("has_seq"),
-            "sequence_number", "event_id", "event_name"))).alias("seq"))
-    wanted = F.array(*[F.lit(s) for s in steps])
-    reached = F.aggregate(
-        F.col("seq.event_name"), F.lit(0),
-        lambda acc, name: F.when((acc < len(steps)) & (name == F.element_at(wanted, acc + 1)), acc + 1)
-        .otherwise(acc))
-    depth = per_journey.select(reached.alias("depth"))
-    counts = depth.agg(*[F.count_if(F.col("depth") >= k).alias(f"s{k}") for k in range(1, len(steps) + 1)])
-    rows = F.array(*[
-        F.struct(F.lit(k).cast("int").alias("step_no"), F.lit(name).alias("event_name"),
-                 F.col(f"s{k}").alias("journeys_reached"),
-                 (rate(F.col(f"s{k}"), F.col(f"s{k - 1}")) if k > 1 else F.lit(None).cast("double"))
-                 .alias("conversion_from_previous"))
-        for k, name in enumerate(steps, start=1)])
-    return counts.select(F.inline(rows))
+    step_events = (base.where(F.col("event_name").isin(list(steps)))
+                   .select("correlation_id", "event_name", _journey_position().alias("pos")))
+    reached = []
+    previous = None
+    for name in steps:
+        candidates = step_events.where(F.col("event_name") == name)
+        if previous is not None:
+            candidates = candidates.join(previous, "correlation_id").where(F.col("pos") > F.col("_prev"))
+        previous = candidates.groupBy("correlation_id").agg(F.min("pos").alias("_prev"))
+        reached.append(previous)
+    counts = None
+    for k, (name, df) in enumerate(zip(steps, reached), start=1):
+        row = df.agg(F.count(F.lit(1)).alias("journeys_reached")).select(
+            F.lit(k).cast("int").alias("step_no"), F.lit(name).alias("event_name"), "journeys_reached")
+        counts = row if counts is None else counts.unionByName(row)
+    # Four rows remain, so comparing each with the one before needs no partitioning.
+    w = Window.orderBy("step_no")
+    return counts.withColumn("conversion_from_previous",
+                             rate(F.col("journeys_reached"), F.lag("journeys_reached").over(w)))
 
 
 def ingestion_lag(events: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:

@@ -73,7 +73,7 @@ def check_range(df: DataFrame, column: str, lo=None, hi=None, inclusive: bool =
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row."""
-    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
 

@@ -9,14 +9,16 @@ from pyspark.sql.types import DateType
 PARTITION = "partition_date"
 
 
-def export_raw(df: DataFrame, path: str, partition_date: Column) -> None:
+def export_raw(df: DataFrame, path: str, partition_date: Column, split_by: list[str] | None = None) -> None:
     """Write every row unchanged, partitioned by ``partition_date``; NULL dates go to one null partition.
 
-    Rows are range-partitioned on the day first, so a large day is split across
-    several writers rather than landing in one task.
+    Rows are range-partitioned on the day and then ``split_by`` (a
+    high-cardinality column such as the row id), so a large day, or the NULL
+    partition, is split across several writers rather than landing in one task.
     """
     out = df.withColumn(PARTITION, partition_date.cast(DateType()))
-    out.repartitionByRange(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    keys = [PARTITION, *(split_by or [])]
+    out.repartitionByRange(*keys).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str, table_name: str) -> DataFrame:
