@@ -102,8 +102,13 @@ def flag_prior_failure(payments: DataFrame, lookback: timedelta = LOOKBACK,
 
     ``payments`` holds one row per payment with ``reservation_id``,
     ``final_status``, ``initiated_at`` and ``resolved_at``. The flag is never NULL.
+
+    Every payment row is exploded once into its markers (one start marker,
+    plus two failure markers for a failure), so the input is computed a
+    single time and crosses one shuffle on ``(reservation_id, bucket)``.
     """
     payments = payments.drop(flag)
+    cols = payments.columns
     span = int(lookback.total_seconds() * 1_000_000)
     bucket_size = max(span, MICROS_PER_DAY)
     start_t = epoch_micros("initiated_at")
@@ -111,18 +116,23 @@ def flag_prior_failure(payments: DataFrame, lookback: timedelta = LOOKBACK,
     is_fail = ((F.col("final_status") == "failed") & F.col("reservation_id").isNotNull()
                & F.col("resolved_at").isNotNull())
     # A failed payment resolved before it started lies in its own lookback; it must not count for itself.
-    own = F.coalesce(is_fail & (fail_t >= start_t - span) & (fail_t < start_t), F.lit(False))
-    starts = payments.select(*payments.columns, F.lit(0).alias("_fail"), start_t.alias("_t"),
-                             F.floor(start_t / bucket_size).alias("_bucket"), own.cast("int").alias("_own"))
-    fails = payments.where(is_fail).select(
-        "reservation_id", F.lit(1).alias("_fail"), fail_t.alias("_t"),
-        F.explode(F.array(F.floor(fail_t / bucket_size), F.floor(fail_t / bucket_size) + 1)).alias("_bucket"))
-    markers = starts.unionByName(fails, allowMissingColumns=True)
-    w = Window.partitionBy("reservation_id", "_bucket").orderBy("_t").rangeBetween(-span, -1)
-    counted = markers.withColumn("_n", F.sum("_fail").over(w)).where(F.col("_fail") == 0)
+    own = F.coalesce(is_fail & (fail_t >= start_t - span) & (fail_t < start_t), F.lit(False)).cast("int")
+
+    def marker(kind: int, t, bucket):
+        return F.struct(F.lit(kind).alias("fail"), t.alias("t"), bucket.alias("bucket"))
+
+    fail_bucket = F.floor(fail_t / bucket_size)
+    markers = F.array(
+        marker(0, start_t, F.floor(start_t / bucket_size)),
+        F.when(is_fail, marker(1, fail_t, fail_bucket)),
+        F.when(is_fail, marker(1, fail_t, fail_bucket + 1)))
+    exploded = (payments.withColumn("_own", own)
+                .select(*cols, "_own", F.explode(F.filter(markers, lambda m: m.isNotNull())).alias("_m")))
+    w = Window.partitionBy("reservation_id", "_m.bucket").orderBy("_m.t").rangeBetween(-span, -1)
+    counted = exploded.withColumn("_n", F.sum("_m.fail").over(w)).where(F.col("_m.fail") == 0)
     hit = (F.col("reservation_id").isNotNull() & F.col("initiated_at").isNotNull()
            & (F.coalesce(F.col("_n"), F.lit(0)) - F.col("_own") > 0))
-    return counted.withColumn(flag, F.coalesce(hit, F.lit(False))).select(*payments.columns, flag)
+    return counted.withColumn(flag, F.coalesce(hit, F.lit(False))).select(*cols, flag)
 
 
 def flag_prior_failure_by_join(payments: DataFrame, lookback: timedelta = LOOKBACK,
@@ -154,27 +164,31 @@ def build_payment_fact(staged: DataFrame, history: DataFrame) -> DataFrame:
 def failed_payment_recovery(fact: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:
     """For each failed payment, the first successful payment on its reservation within ``window`` after it.
 
-    Same bucketed window shape as the prior-failure flag: success markers are
-    copied into the bucket of their day and the one before, and each failure
-    takes the minimum ``(initiated_at, payment_key)`` in ``(failed_at, failed_at + window]``.
+    Same bucketed window shape as the prior-failure flag, from one pass over
+    the fact: a failure is a marker in the bucket of its day; a success is
+    copied into the bucket of its day and the one before; each failure takes
+    the minimum ``(initiated_at, payment_key)`` in ``(failed_at, failed_at + window]``.
     """
     span = int(window.total_seconds() * 1_000_000)
     bucket_size = max(span, MICROS_PER_DAY)
-    failed = fact.where(F.col("final_status") == "failed")
     fail_t = epoch_micros("resolved_at")
-    fails = failed.select("payment_key", "reservation_id", F.col("resolved_at").alias("failed_at"),
-                          F.lit(1).alias("_fail"), fail_t.alias("_t"),
-                          F.floor(fail_t / bucket_size).alias("_bucket"))
     ok_t = epoch_micros("initiated_at")
-    succeeded = fact.where((F.col("final_status") == "succeeded") & F.col("reservation_id").isNotNull()
-                           & F.col("initiated_at").isNotNull())
-    oks = succeeded.select(
-        "reservation_id", F.lit(0).alias("_fail"), ok_t.alias("_t"),
-        F.struct(F.col("initiated_at").alias("at"), F.col("payment_key").alias("key")).alias("_ok"),
-        F.explode(F.array(F.floor(ok_t / bucket_size), F.floor(ok_t / bucket_size) - 1)).alias("_bucket"))
-    markers = fails.unionByName(oks, allowMissingColumns=True)
-    w = Window.partitionBy("reservation_id", "_bucket").orderBy("_t").rangeBetween(1, span)
-    found = markers.withColumn("_first", F.min("_ok").over(w)).where(F.col("_fail") == 1)
+    is_fail = F.col("final_status") == "failed"
+    is_ok = ((F.col("final_status") == "succeeded") & F.col("reservation_id").isNotNull()
+             & F.col("initiated_at").isNotNull())
+    ok_bucket = F.floor(ok_t / bucket_size)
+
+    def marker(kind: int, t, bucket):
+        return F.struct(F.lit(kind).alias("fail"), t.alias("t"), bucket.alias("bucket"))
+
+    markers = F.array(F.when(is_fail, marker(1, fail_t, F.floor(fail_t / bucket_size))),
+                      F.when(is_ok, marker(0, ok_t, ok_bucket)), F.when(is_ok, marker(0, ok_t, ok_bucket - 1)))
+    rows = fact.where(is_fail | is_ok).select(
+        "payment_key", "reservation_id", "initiated_at", F.col("resolved_at").alias("failed_at"),
+        F.explode(F.filter(markers, lambda m: m.isNotNull())).alias("_m"))
+    ok = F.when(F.col("_m.fail") == 0, F.struct(F.col("initiated_at").alias("at"), F.col("payment_key").alias("key")))
+    w = Window.partitionBy("reservation_id", "_m.bucket").orderBy("_m.t").rangeBetween(1, span)
+    found = rows.withColumn("_first", F.min(ok).over(w)).where(F.col("_m.fail") == 1)
     usable = F.col("reservation_id").isNotNull() & F.col("failed_at").isNotNull()
     first = F.when(usable, F.col("_first"))
     return found.select(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from itinera.operators.payments import latest_per_interaction, stage_payment_rows
-from itinera.sources.staging import staged_exists, upsert_staged, write_staged
+from itinera.sources.staging import is_missing_path, upsert_staged, write_staged
 
 
 def apply_payment_batch(batch: DataFrame, staged_path: str) -> None:
@@ -18,9 +19,11 @@ def apply_payment_batch(batch: DataFrame, staged_path: str) -> None:
     """
     spark = batch.sparkSession
     staged = latest_per_interaction(stage_payment_rows(batch))
-    if staged_exists(spark, staged_path):
+    try:
         upsert_staged(spark, staged, staged_path, newer_only=True)
-    else:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         write_staged(staged, staged_path)
 
 
