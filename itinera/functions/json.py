@@ -38,16 +38,20 @@ def json_string(variant: Column | str, path: str) -> Column:
     return F.when(json_field_type(v, path) == "STRING", F.try_variant_get(v, F.lit(path), "string"))
 
 
-def json_scalar_text(variant: Column | str, path: str) -> Column:
+def json_scalar_text(variant: Column | str, path: str, payload: Column | str | None = None) -> Column:
     """A JSON scalar at ``path`` as text.
 
     Strings give their content, numbers their value as text, booleans
-    ``true`` or ``false``. Objects, arrays, JSON null and absent fields give NULL.
+    ``true`` or ``false``. Objects, arrays, JSON null and absent fields give NULL,
+    as does text that is not valid JSON. With ``payload`` (the source text),
+    numbers keep the spelling a JSON reader gives them (``30.0`` for ``30.00``)
+    rather than the normalized decimal.
     """
     v = _col(variant)
     kind = json_field_type(v, path)
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    return F.when(scalar, F.try_variant_get(v, F.lit(path), "string"))
+    text = F.try_variant_get(v, F.lit(path), "string") if payload is None else F.get_json_object(_col(payload), path)
+    return F.when(scalar, text)
 
 
 def is_json_object(variant: Column | str) -> Column:

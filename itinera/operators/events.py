@@ -112,7 +112,7 @@ def journey_steps(events: DataFrame) -> DataFrame:
     steps = _numbered_journeys(events)
     return steps.select("correlation_id", "step_no", "occurred_at", "event_domain", "event_name", "entity_type",
                         "entity_id", "source_service", "actor_type",
-                        json_scalar_text(parse_payload("payload"), "$.amount_usd").alias("amount_usd"))
+                        json_scalar_text(parse_payload("payload"), "$.amount_usd", "payload").alias("amount_usd"))
 
 
 def _journey_position() -> Column:
@@ -258,8 +258,8 @@ def charge_amounts(events: DataFrame) -> DataFrame:
     charges = events.where(F.col("event_name") == "payment_charged")
     v = parse_payload("payload")
     return charges.select("event_id", "occurred_at",
-                          json_scalar_text(v, "$.reservation_id").alias("reservation_id"),
-                          json_scalar_text(v, "$.amount_usd").alias("amount_usd"))
+                          json_scalar_text(v, "$.reservation_id", "payload").alias("reservation_id"),
+                          json_scalar_text(v, "$.amount_usd", "payload").alias("amount_usd"))
 
 
 # A string amount counts only when it spells a plain decimal number.
