@@ -13,6 +13,7 @@ keys are high-cardinality; hot users or hotels only ever meet partial
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,6 +88,17 @@ def current_state(events: DataFrame) -> DataFrame:
                        F.col("occurred_at").alias("status_since"))
 
 
+def stuck_entities(events: DataFrame, entity_type: str, statuses: tuple[str, ...], as_of: dt.datetime,
+                   max_age: dt.timedelta) -> DataFrame:
+    """Entities whose current status is one of ``statuses`` and was set more than ``max_age`` before ``as_of``."""
+    as_of_col = F.lit(as_of).cast("timestamp")
+    waiting = current_state(events).where((F.col("entity_type") == entity_type)
+                                          & F.col("current_status").isin(list(statuses)))
+    hours = hours_between("status_since", as_of_col)
+    return (waiting.select("entity_id", "current_status", "status_since", hours.alias("hours_waiting"))
+            .where(F.col("hours_waiting") > max_age.total_seconds() / 3600.0))
+
+
 def chain_gaps(events: DataFrame) -> DataFrame:
     """Events whose claimed previous status is not the new status of the entity's prior event."""
     w = Window.partitionBy(*ENTITY).orderBy(*event_order())

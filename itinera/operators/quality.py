@@ -160,6 +160,27 @@ def check_payload_contract(events: DataFrame, contracts: DataFrame) -> DataFrame
     return unknown.unionByName(invalid).unionByName(field_problems).select(*out_cols)
 
 
+def unregistered_payload_fields(events: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Top-level payload fields that the contract of their event type and version does not register.
+
+    Unregistered fields pass the contract check; this reports them, per event
+    type, version and field, so producers adding fields before the contract
+    is updated are seen early. Events without a contract or with a payload that
+    is not a JSON object are left to ``check_payload_contract``.
+    """
+    rows = dedup_events(events).where(F.col("event_name").isNotNull())
+    registered = contracts.select("event_name", "schema_version",
+                                  F.regexp_extract("field_path", r"^\$\.([^.\[]+)", 1).alias("field_name")).distinct()
+    versions = maybe_broadcast(registered.select("event_name", "schema_version").distinct())
+    objects = (rows.join(versions, ["event_name", "schema_version"], "left_semi")
+               .where(is_json_object(parse_payload("payload"))))
+    fields = objects.select("event_name", "schema_version", "occurred_at",
+                            F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field_name"))
+    extra = fields.join(maybe_broadcast(registered), ["event_name", "schema_version", "field_name"], "left_anti")
+    return extra.groupBy("event_name", "schema_version", "field_name").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("occurred_at").alias("first_seen"))
+
+
 def check_freshness(feeds: dict[str, tuple[DataFrame, str]], as_of: dt.datetime, warn_after: dt.timedelta,
                     error_after: dt.timedelta) -> DataFrame:
     """Latest timestamp and age per feed against an explicit ``as_of``; the wall clock is never read."""

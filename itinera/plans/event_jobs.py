@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.operators import events as ev
@@ -122,6 +124,22 @@ def reconcile_entity_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_state(derived, read_table(spark, tables_dir, "service_states"))
 
 
+STUCK_AS_OF = dt.datetime(2026, 5, 31, tzinfo=dt.timezone.utc)
+
+
+def stuck_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings waiting more than 48 hours for approval or for their cancellation, at 2026-05-31 00:00 UTC."""
+    stuck = ev.stuck_entities(load_events(spark, tables_dir), "booking", ("requested", "pending_cancellation"),
+                              STUCK_AS_OF, dt.timedelta(hours=48))
+    return stuck.withColumnRenamed("entity_id", "reservation_id")
+
+
+def unregistered_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload fields missing from the registered contracts."""
+    return dq.unregistered_payload_fields(load_events(spark, tables_dir),
+                                          read_table(spark, tables_dir, "payload_contracts"))
+
+
 def check_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries missing required envelope fields."""
     return dq.check_envelope(load_events(spark, tables_dir))

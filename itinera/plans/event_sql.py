@@ -322,6 +322,34 @@ UNION ALL
 SELECT event_id, event_name, schema_version, field_path, problem FROM judged WHERE problem IS NOT NULL
 """
 
+STUCK_BOOKINGS = f"""
+WITH {STATE_EVENTS}, {CURRENT_STATE}
+SELECT entity_id AS reservation_id, current_status, status_since,
+       (epoch_us(TIMESTAMPTZ '2026-05-31 00:00:00+00') - epoch_us(status_since)) / 3600000000.0 AS hours_waiting
+FROM current_state
+WHERE entity_type = 'booking' AND current_status IN ('requested', 'pending_cancellation')
+  AND (epoch_us(TIMESTAMPTZ '2026-05-31 00:00:00+00') - epoch_us(status_since)) / 3600000000.0 > 48
+"""
+
+UNREGISTERED_PAYLOAD_FIELDS = f"""
+WITH {DEDUPED},
+registered AS (
+  SELECT DISTINCT event_name, schema_version, regexp_extract(field_path, '^\\$\\.([^.\\[]+)', 1) AS field_name
+  FROM payload_contracts),
+objects AS (
+  SELECT d.* FROM deduped d
+  WHERE d.event_name IS NOT NULL
+    AND EXISTS (SELECT 1 FROM registered r WHERE r.event_name = d.event_name AND r.schema_version = d.schema_version)
+    AND CASE WHEN json_valid(d.payload) THEN json_type(d.payload) = 'OBJECT' ELSE false END),
+fields AS (SELECT DISTINCT event_id, event_name, schema_version, occurred_at, unnest(json_keys(payload)) AS field_name
+           FROM objects)
+SELECT f.event_name, f.schema_version, f.field_name, count(*)::BIGINT AS deliveries, min(f.occurred_at) AS first_seen
+FROM fields f
+WHERE NOT EXISTS (SELECT 1 FROM registered r WHERE r.event_name = f.event_name AND r.schema_version = f.schema_version
+                  AND r.field_name = f.field_name)
+GROUP BY ALL
+"""
+
 BY_QUERY = {
     "dedup_events": DEDUP_EVENTS,
     "prod_lifecycle_events": PROD_LIFECYCLE_EVENTS,
@@ -344,4 +372,6 @@ BY_QUERY = {
     "check_envelope": CHECK_ENVELOPE,
     "illegal_transitions": ILLEGAL_TRANSITIONS,
     "check_payload_contract": CHECK_PAYLOAD_CONTRACT,
+    "stuck_bookings": STUCK_BOOKINGS,
+    "unregistered_payload_fields": UNREGISTERED_PAYLOAD_FIELDS,
 }

@@ -167,3 +167,14 @@ def test_daily_event_volume_counts_replays(spark):
     rows = [event("v1"), event("v1"), event("v2"), event("v3", environment=None), event("v4", occurred_at=None)]
     out = ev.daily_event_volume(events_df(spark, rows)).where(F.col("environment") == "prod").collect()[0]
     assert (out.deliveries, out.distinct_events, out.replayed_events) == (3, 2, 1)
+
+
+def test_stuck_entities(spark):
+    import datetime as dt
+
+    rows = [event("s1", entity_id="b1", new_status="requested", occurred_at=at(0)),
+            event("s2", entity_id="b2", new_status="requested", occurred_at=at(0)),
+            event("s3", entity_id="b2", previous_status="requested", new_status="approved", occurred_at=at(1)),
+            event("s4", entity_id="b3", new_status="requested", occurred_at=at(40))]
+    out = ev.stuck_entities(events_df(spark, rows), "booking", ("requested",), at(72), dt.timedelta(hours=48))
+    assert [(r.entity_id, r.hours_waiting) for r in out.collect()] == [("b1", 72.0)]

@@ -80,3 +80,16 @@ def test_report_outcomes(spark):
     assert rows == {"u": (1, "error"), "n": (1, "warn"), "n2": (0, "pass")}
     assert dq.report_failed([{"outcome": "warn"}]) is False
     assert dq.report_failed([{"outcome": "warn"}, {"outcome": "error"}]) is True
+
+
+def test_unregistered_payload_fields(spark):
+    contracts = spark.createDataFrame([("booking_requested", 1, "$.filters.stars", "integer", False)],
+                                      "event_name string, schema_version bigint, field_path string, field_type string, "
+                                      "is_required boolean")
+    rows = [event("u1", payload='{"filters": {"stars": 1}, "new_field": 1, "other": null}'),
+            event("u2", payload='{"new_field": 2}', occurred_at=at(-1)),
+            event("u3", schema_version=9, payload='{"new_field": 3}'),
+            event("u4", payload='{"new_field": 4')]
+    out = {(r.field_name, r.deliveries, r.first_seen)
+           for r in dq.unregistered_payload_fields(events_df(spark, rows), contracts).collect()}
+    assert out == {("new_field", 2, at(-1)), ("other", 1, at(0))}
