@@ -133,6 +133,38 @@ def _journey_position() -> Column:
                     "sequence_number", "event_id")
 
 
+def journey(events: DataFrame, correlation_id: str) -> DataFrame:
+    """One journey, deduplicated and in step order, with the charge amount as text."""
+    one = events.where(F.col("correlation_id") == correlation_id)
+    return journey_steps(one).orderBy("step_no")
+
+
+def extract_payload(events: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Add one text column per ``{name: "$.path"}``: the JSON scalar there, NULL if missing or not a scalar."""
+    v = parse_payload("payload")
+    return events.select("*", *[json_scalar_text(v, path, "payload").alias(name) for name, path in fields.items()])
+
+
+def promote_payload(events: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add typed columns ``{name: ("$.path", "spark type")}`` read from one parse of each payload.
+
+    Values of another JSON type than the target (a string for a number, say)
+    become NULL rather than being coerced.
+    """
+    parsed = events.withColumn("_v", parse_payload("payload"))
+    cols = []
+    for name, (path, kind) in fields.items():
+        found = json_field_type(F.col("_v"), path)
+        if kind == "string":
+            ok = found == "STRING"
+        elif kind == "boolean":
+            ok = found == "BOOLEAN"
+        else:
+            ok = found.rlike(NUMBER_TYPE)
+        cols.append(F.when(ok, F.try_variant_get(F.col("_v"), path, kind)).alias(name))
+    return parsed.select(*events.columns, *cols)
+
+
 def journey_summaries(events: DataFrame) -> DataFrame:
     """One row per journey: whose it is, when it started and ended, its steps and services.
 

@@ -72,6 +72,17 @@ def resolve_payment_key(staged: DataFrame) -> DataFrame:
     return staged.withColumn("payment_key", key).withColumn("is_unresolved", F.col("payment_id").isNull())
 
 
+def final_status(keyed: DataFrame) -> DataFrame:
+    """Each payment's last interaction: latest ``updated_at`` (NULL lowest), ties to the greater row id."""
+    return first_per_key(keyed, ["payment_key"], [F.col("updated_at").desc_nulls_last(),
+                                                  F.col("payment_event_id").desc()])
+
+
+def payment_start(keyed: DataFrame) -> DataFrame:
+    """Earliest ``created_at`` of each payment, as ``initiated_at``."""
+    return keyed.groupBy("payment_key").agg(F.min("created_at").alias("initiated_at"))
+
+
 def collapse_payments(keyed: DataFrame) -> DataFrame:
     """One row per payment: its final interaction, plus the earliest start of any of its interactions.
 
@@ -96,6 +107,15 @@ def reservation_company(history: DataFrame) -> DataFrame:
     return history.groupBy("reservation_id").agg(F.min("company_id").alias("company_id"))
 
 
+def enrich_company(payments: DataFrame, history: DataFrame) -> DataFrame:
+    """Attach the booking company; reservations without history get NULL.
+
+    The history is reduced to one row per reservation before the join, so the
+    join cannot fan out; AQE picks broadcast or sort-merge and splits skew.
+    """
+    return payments.join(reservation_company(history), "reservation_id", "left")
+
+
 def flag_prior_failure(payments: DataFrame, lookback: timedelta = LOOKBACK,
                        flag: str = "had_failed_attempt_prior_24h") -> DataFrame:
     """TRUE when another payment on the same reservation failed in ``[initiated_at - lookback, initiated_at)``.
@@ -157,8 +177,7 @@ def flag_prior_failure_by_join(payments: DataFrame, lookback: timedelta = LOOKBA
 def build_payment_fact(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The payment fact: one row per ``payment_key``."""
     payments = collapse_payments(resolve_payment_key(staged))
-    with_company = payments.join(reservation_company(history), "reservation_id", "left")
-    return flag_prior_failure(with_company).select(*FACT_COLUMNS)
+    return flag_prior_failure(enrich_company(payments, history)).select(*FACT_COLUMNS)
 
 
 def failed_payment_recovery(fact: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:

@@ -22,6 +22,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
     return reader.parquet(table_path(base_dir, name))
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a result as a temporary view (a lazy plan) or as a fully rebuilt Parquet table at ``path``.
+
+    Returns what readers see: the view, or the table read back.
+    """
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "table":
+        if not path:
+            raise ValueError("a table needs a path")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    raise ValueError(f"unknown kind {kind!r}; use 'view' or 'table'")
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV with a header and pinned column types; a malformed line fails the whole load.
 

@@ -178,3 +178,17 @@ def test_stuck_entities(spark):
             event("s4", entity_id="b3", new_status="requested", occurred_at=at(40))]
     out = ev.stuck_entities(events_df(spark, rows), "booking", ("requested",), at(72), dt.timedelta(hours=48))
     assert [(r.entity_id, r.hours_waiting) for r in out.collect()] == [("b1", 72.0)]
+
+
+def test_journey_extract_and_promote(spark):
+    rows = [event("k2", correlation_id="c9", occurred_at=at(1), payload='{"amount_usd": 5, "n": "7", "ok": true}'),
+            event("k1", correlation_id="c9", occurred_at=at(0), payload='{"amount_usd": "x"}'),
+            event("k3", correlation_id="c8", occurred_at=at(0))]
+    df = events_df(spark, rows)
+    assert [(r.step_no, r.occurred_at) for r in ev.journey(df, "c9").collect()] == [(1, at(0)), (2, at(1))]
+    got = {r.event_id: (r.amount, r.n) for r in ev.extract_payload(df, {"amount": "$.amount_usd", "n": "$.n"})
+           .collect()}
+    assert got["k1"] == ("x", None) and float(got["k2"][0]) == 5 and got["k2"][1] == "7"
+    typed = {r.event_id: (r.n, r.ok) for r in ev.promote_payload(df, {"n": ("$.n", "bigint"), "ok": ("$.ok", "boolean")})
+             .collect()}
+    assert typed["k2"] == (None, True)

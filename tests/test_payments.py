@@ -164,3 +164,12 @@ def test_collapse_takes_one_shuffle(spark):
     assert text.count("Exchange hashpartitioning(payment_key") <= 1
     assert "Join" not in text
     assert plan.where(F.col("payment_key") == "pay_1").count() == 1
+
+
+def test_final_status_and_start_standalone(spark):
+    raw = payments_df(spark, [payment("py_1", payment_id="pay_1", status="pending", created_at=at(1), updated_at=at(1)),
+                              payment("py_2", payment_id="pay_1", status="succeeded", created_at=at(0),
+                                      updated_at=at(3))])
+    keyed = pm.resolve_payment_key(pm.stage_payments(raw))
+    assert [r.status for r in pm.final_status(keyed).collect()] == ["succeeded"]
+    assert [r.initiated_at for r in pm.payment_start(keyed).collect()] == [at(0)]

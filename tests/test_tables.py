@@ -131,3 +131,13 @@ def test_export_keeps_every_row(spark, scratch, data_root):
     counts = partition_counts(spark, f"{scratch}/bi_events", "bi_events")
     assert counts.agg(F.sum("row_count")).first()[0] == events.count()
     assert counts.where(F.col("partition_date").isNull()).count() == 1
+
+
+def test_materialize_view_and_table(spark, scratch):
+    from itinera.sources.tables import materialize
+
+    df = spark.createDataFrame([(1,)], "x int")
+    assert materialize(df, "itinera_test_view").collect()[0].x == 1
+    assert materialize(df, "t", "table", f"{scratch}/t").collect()[0].x == 1
+    with pytest.raises(ValueError):
+        materialize(df, "t", "index")
