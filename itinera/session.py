@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings recommended for production runs of the jobs in this package.
 # Timestamps are UTC instants; AQE re-plans joins and coalesces shuffle
-# partitions at runtime and splits skewed join partitions.
+# partitions at runtime and splits skewed join partitions; streaming state lives
+# in RocksDB on local disk rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
