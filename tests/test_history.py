@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from itinera.operators import history as hs
 from itinera.operators.quality import check_one_current
 from tests.rows import night, nights_df
@@ -68,3 +71,21 @@ def test_cancellation_rate_weekly(spark):
     out = {r.week: (r.reservations, r.cancelled_reservations, r.cancellation_rate)
            for r in hs.cancellation_rate_weekly(hs.reservation_history(nights_df(spark, rows))).collect()}
     assert out == {dt.date(2026, 3, 30): (2, 1, 0.5), dt.date(2026, 4, 6): (1, 1, 1.0)}
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 20),
+                          st.sampled_from(["pending", "approved", "cancelled", None])), min_size=1, max_size=40))
+def test_intervals_never_overlap(spark, items):
+    rows = [night(f"r{r}", d, s) for r, d, s in items]
+    hist = hs.reservation_history(nights_df(spark, rows)).collect()
+    by_res = {}
+    for h in hist:
+        by_res.setdefault(h.reservation_id, []).append(h)
+    for intervals in by_res.values():
+        intervals.sort(key=lambda h: (h.valid_from, h.valid_to is None, h.valid_to))
+        assert sum(1 for h in intervals if h.is_current) == 1
+        for a, b in zip(intervals, intervals[1:]):
+            assert a.valid_to == b.valid_from and a.valid_from <= b.valid_from
+        assert all(h.new_status is not None or h.previous_status is not None for h in intervals)

@@ -141,3 +141,14 @@ def test_materialize_view_and_table(spark, scratch):
     assert materialize(df, "t", "table", f"{scratch}/t").collect()[0].x == 1
     with pytest.raises(ValueError):
         materialize(df, "t", "index")
+
+
+def test_ingest_after_a_stop_midway_appends_each_row_once(spark, scratch):
+    log, bad = f"{scratch}/log", f"{scratch}/quarantine"
+    rows = [event(f"e{i}", occurred_at=at(24 * (i % 3))) for i in range(9)] + [event("e0")]
+    batch = events_df(spark, rows)
+    # A stopped run that had written only the first day of the batch.
+    event_log.ingest_deliveries(batch.where(F.col("occurred_at") < F.lit(at(24))), log, bad, batch_id="b7")
+    event_log.ingest_deliveries(batch, log, bad, batch_id="b7")
+    got = sorted(r.event_id for r in event_log.read_log(spark, log).collect())
+    assert got == sorted(r["event_id"] for r in rows)
