@@ -133,31 +133,31 @@ def check_payload_contract(events: DataFrame, contracts: DataFrame) -> DataFrame
 
     ``unknown_contract`` and ``invalid_payload`` are reported once per event;
     ``missing`` and ``wrong_type`` once per registered field. The registry is
-    small and broadcast after a size check; each payload is parsed once.
+    grouped into one array of fields per event type and version, broadcast
+    after a size check, and every event is judged in a single projection over
+    one parse of its payload, so the events are read and shuffled once.
     """
     rows = dedup_events(events).where(F.col("event_name").isNotNull())
-    registry = contracts.select("event_name", "schema_version", "field_path", "field_type", "is_required")
-    versions = maybe_broadcast(registry.select("event_name", "schema_version").distinct()
-                               .withColumn("_known", F.lit(True)))
-    known = rows.join(versions, ["event_name", "schema_version"], "left")
-    parsed = known.withColumn("_v", parse_payload("payload"))
-    out_cols = ["event_id", "event_name", "schema_version", "field_path", "problem"]
-    unknown = parsed.where(F.col("_known").isNull()).select(
-        "event_id", "event_name", "schema_version", F.lit(None).cast("string").alias("field_path"),
-        F.lit("unknown_contract").alias("problem"))
-    invalid = parsed.where(F.col("_known") & ~is_json_object("_v")).select(
-        "event_id", "event_name", "schema_version", F.lit(None).cast("string").alias("field_path"),
-        F.lit("invalid_payload").alias("problem"))
-    objects = parsed.where(F.col("_known") & is_json_object("_v")).select(
-        "event_id", "event_name", "schema_version", "_v")
-    fields = objects.join(maybe_broadcast(registry), ["event_name", "schema_version"])
-    value = json_field(F.col("_v"), F.col("field_path"))
-    absent = value.isNull() | (F.schema_of_variant(value) == "VOID")
-    problem = (F.when(absent & F.col("is_required"), F.lit("missing"))
-               .when(~absent & ~_type_matches(value, F.col("field_type")), F.lit("wrong_type")))
-    field_problems = fields.select("event_id", "event_name", "schema_version", "field_path",
-                                   problem.alias("problem")).where(F.col("problem").isNotNull())
-    return unknown.unionByName(invalid).unionByName(field_problems).select(*out_cols)
+    registry = maybe_broadcast(contracts.groupBy("event_name", "schema_version").agg(
+        F.collect_list(F.struct("field_path", "field_type", "is_required")).alias("_fields")))
+    judged = rows.join(registry, ["event_name", "schema_version"], "left").withColumn("_v", parse_payload("payload"))
+    v = F.col("_v")
+
+    def field_problem(field):
+        value = json_field(v, field["field_path"])
+        absent = value.isNull() | (F.schema_of_variant(value) == "VOID")
+        problem = (F.when(absent & field["is_required"], F.lit("missing"))
+                   .when(~absent & ~_type_matches(value, field["field_type"]), F.lit("wrong_type")))
+        return F.struct(field["field_path"].alias("field_path"), problem.alias("problem"))
+
+    def whole(problem: str):
+        return F.array(F.struct(F.lit(None).cast("string").alias("field_path"), F.lit(problem).alias("problem")))
+
+    problems = (F.when(F.col("_fields").isNull(), whole("unknown_contract"))
+                .when(~is_json_object(v), whole("invalid_payload"))
+                .otherwise(F.filter(F.transform("_fields", field_problem), lambda p: p["problem"].isNotNull())))
+    return (judged.select("event_id", "event_name", "schema_version", F.explode(problems).alias("_p"))
+            .select("event_id", "event_name", "schema_version", "_p.field_path", "_p.problem"))
 
 
 def unregistered_payload_fields(events: DataFrame, contracts: DataFrame) -> DataFrame:
