@@ -101,11 +101,11 @@ def check_unique_payment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_staged_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows missing their row key or reservation, one row per missing column."""
+    """Staged rows missing their row key or reservation, one row per missing column (one pass)."""
     staged = staged_payments(spark, tables_dir)
-    parts = [dq.check_not_null(staged, c).select(F.lit(c).alias("checked_column"), "payment_event_id", "created_at")
-             for c in ("payment_event_id", "reservation_id")]
-    return parts[0].unionByName(parts[1])
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ("payment_event_id", "reservation_id")]),
+                       lambda c: c.isNotNull())
+    return staged.select(F.explode(missing).alias("checked_column"), "payment_event_id", "created_at")
 
 
 def check_payment_id_assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,12 +115,14 @@ def check_payment_id_assigned(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def check_staged_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged status and action values outside their accepted sets."""
+    """Staged status and action values outside their accepted sets, counted in one aggregation."""
     staged = staged_payments(spark, tables_dir)
-    parts = [dq.check_accepted_values(staged, c, values).select(
-        F.lit(c).alias("checked_column"), F.col(c).alias("bad_value"), "row_count")
-        for c, values in (("status", dq.PAYMENT_STATUSES), ("action", dq.PAYMENT_ACTIONS))]
-    return parts[0].unionByName(parts[1])
+    bad = F.filter(F.array(*[
+        F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)),
+               F.struct(F.lit(c).alias("checked_column"), F.col(c).alias("bad_value")))
+        for c, values in (("status", dq.PAYMENT_STATUSES), ("action", dq.PAYMENT_ACTIONS))]), lambda x: x.isNotNull())
+    return (staged.select(F.explode(bad).alias("_bad")).groupBy("_bad.checked_column", "_bad.bad_value")
+            .agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def check_negative_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
