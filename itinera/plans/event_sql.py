@@ -123,7 +123,8 @@ lags AS (
 SELECT source_service, count(*)::BIGINT AS events,
        avg(r) AS avg_receive_lag_seconds, max(r) AS max_receive_lag_seconds,
        avg(l) AS avg_load_lag_seconds, max(l) AS max_load_lag_seconds,
-       count_if(coalesce(r > 3600, false))::BIGINT AS late_events, count_if(coalesce(received_at IS NULL, false))::BIGINT AS missing_received
+       count_if(coalesce(r > 3600, false))::BIGINT AS late_events,
+       count_if(coalesce(received_at IS NULL, false))::BIGINT AS missing_received
 FROM lags GROUP BY source_service
 """
 

@@ -189,6 +189,6 @@ def test_journey_extract_and_promote(spark):
     got = {r.event_id: (r.amount, r.n) for r in ev.extract_payload(df, {"amount": "$.amount_usd", "n": "$.n"})
            .collect()}
     assert got["k1"] == ("x", None) and float(got["k2"][0]) == 5 and got["k2"][1] == "7"
-    typed = {r.event_id: (r.n, r.ok) for r in ev.promote_payload(df, {"n": ("$.n", "bigint"), "ok": ("$.ok", "boolean")})
-             .collect()}
+    promoted = ev.promote_payload(df, {"n": ("$.n", "bigint"), "ok": ("$.ok", "boolean")})
+    typed = {r.event_id: (r.n, r.ok) for r in promoted.collect()}
     assert typed["k2"] == (None, True)

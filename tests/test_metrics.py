@@ -42,7 +42,8 @@ def test_ratios_are_recomputed_per_group(spark):
 
 
 def test_filter_and_validation(spark):
-    got = mt.query_metrics(fact(spark), ["payment_count"], by=["company_id"], where=F.col("final_status") == "succeeded")
+    got = mt.query_metrics(fact(spark), ["payment_count"], by=["company_id"],
+                           where=F.col("final_status") == "succeeded")
     assert {r.company_id: r.payment_count for r in got.collect()} == {"c1": 1, None: 1}
     with pytest.raises(ValueError):
         mt.query_metrics(fact(spark), ["revenue"])
