@@ -49,3 +49,47 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 def rate(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double; NULL for a NULL side or a zero denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+# A key with more rows than this is treated as hot by ``neighbour_value``. The set
+# of hot keys is at most (rows / HOT_KEY_ROWS) long, which bounds its broadcast.
+HOT_KEY_ROWS = 5_000_000
+
+
+def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                    direction: str = "previous", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row of the same key in ``order``.
+
+    Equal to ``lag``/``lead`` over ``Window.partitionBy(keys).orderBy(order)``
+    with ``order`` ascending and NULLs first, which must be a total order within
+    a key. Keys with more than ``hot_key_rows`` rows are not sent whole to one
+    task: their rows are range-partitioned on ``keys + order`` across tasks,
+    neighbours are taken within each task, and the first (or last) row of each
+    task takes the value from the nearest task before (or after) it, read
+    from a table of one row per task and hot key.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction is 'previous' or 'next'")
+    shift = F.lag if direction == "previous" else F.lead
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
+    marked = df.join(F.broadcast(hot), list(keys), "left")
+    normal = marked.where(F.col("__hot").isNull()).drop("__hot")
+    normal = normal.withColumn(out, shift(value).over(Window.partitionBy(*keys).orderBy(*sort)))
+
+    heavy = (marked.where(F.col("__hot")).drop("__hot")
+             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
+    local = Window.partitionBy("__pid", *keys).orderBy(*sort)
+    edge_rank = F.row_number().over(local if direction == "previous" else Window.partitionBy("__pid", *keys)
+                                    .orderBy(*[F.col(c).desc_nulls_last() for c in order]))
+    heavy = heavy.withColumn(out, shift(value).over(local)).withColumn("__edge", edge_rank == 1)
+    position = F.struct(*order)
+    pick = F.max_by if direction == "previous" else F.min_by
+    ends = heavy.groupBy("__pid", *keys).agg(pick(value, position).alias("__end"))
+    across = Window.partitionBy(*keys).orderBy("__pid")
+    ends = ends.withColumn("__carry", shift("__end").over(across)).drop("__end")
+    heavy = (heavy.join(ends, ["__pid", *keys], "left")
+             .withColumn(out, F.when(F.col("__edge"), F.col("__carry")).otherwise(F.col(out)))
+             .drop("__pid", "__edge", "__carry"))
+    return normal.unionByName(heavy)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.json import json_field_type, json_scalar_text, json_string, parse_payload
 from itinera.functions.time import hours_between, iso_week_start, seconds_between, utc_date
-from itinera.operators.core import first_per_key, rate
+from itinera.operators.core import HOT_KEY_ROWS, first_per_key, neighbour_value, rate
 from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
 ENTITY = ["entity_type", "entity_id"]
@@ -71,6 +71,10 @@ def prod_lifecycle_events(events: DataFrame) -> DataFrame:
     return lifecycle_events(filter_environment(events))
 
 
+# Lifecycle order as plain ascending columns: sequence numbers sort NULL first.
+_RANK_ORDER = ["occurred_at", "sequence_number", "event_id"]
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its original delivery, unchanged."""
     return first_per_key(events, ["event_id"], delivery_order())
@@ -99,10 +103,10 @@ def stuck_entities(events: DataFrame, entity_type: str, statuses: tuple[str, ...
             .where(F.col("hours_waiting") > max_age.total_seconds() / 3600.0))
 
 
-def chain_gaps(events: DataFrame) -> DataFrame:
+def chain_gaps(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Events whose claimed previous status is not the new status of the entity's prior event."""
-    w = Window.partitionBy(*ENTITY).orderBy(*event_order())
-    e = state_events(events).withColumn("expected_previous_status", F.lag("new_status").over(w))
+    e = neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "new_status",
+                        "expected_previous_status", "previous", hot_key_rows)
     gaps = e.where(F.col("expected_previous_status").isNotNull()
                    & ~F.col("previous_status").eqNullSafe(F.col("expected_previous_status")))
     return gaps.select(*ENTITY, "event_id", "event_name", "occurred_at", "expected_previous_status",
@@ -262,11 +266,11 @@ def payment_retries(events: DataFrame, window_seconds: float = 86400.0) -> DataF
                           F.coalesce(since <= window_seconds, F.lit(False)).alias("within_24h"))
 
 
-def time_in_status_events(events: DataFrame) -> DataFrame:
+def time_in_status_events(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Time each entity spends in each status, closed by the entity's next event."""
-    w = Window.partitionBy(*ENTITY).orderBy(*event_order())
-    stays = (state_events(events).withColumn("_next", F.lead("occurred_at").over(w))
-             .withColumn("_stay", seconds_between("occurred_at", "_next")))
+    nxt = neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "occurred_at", "_next",
+                          "next", hot_key_rows)
+    stays = nxt.withColumn("_stay", seconds_between("occurred_at", "_next"))
     return stays.groupBy("entity_type", F.col("new_status").alias("status")).agg(
         F.count(F.lit(1)).alias("stays"),
         F.count("_stay").alias("closed_stays"),

@@ -192,3 +192,31 @@ def test_journey_extract_and_promote(spark):
     promoted = ev.promote_payload(df, {"n": ("$.n", "bigint"), "ok": ("$.ok", "boolean")})
     typed = {r.event_id: (r.n, r.ok) for r in promoted.collect()}
     assert typed["k2"] == (None, True)
+
+
+def test_hot_entities_split_across_tasks_give_the_same_gaps_and_stays(spark):
+    import random
+
+    rnd = random.Random(5)
+    statuses = ["requested", "approved", "completed", None]
+    rows = []
+    for i in range(400):
+        entity = "hot" if i % 4 else f"b{i % 7}"
+        rows.append(event(f"g{i:04d}", entity_id=entity, occurred_at=at(rnd.randrange(0, 50)),
+                          sequence_number=rnd.choice([None, 1, 2, 3]), previous_status=rnd.choice(statuses),
+                          new_status=rnd.choice(statuses[:3]), source_service=rnd.choice(["a", "b"])))
+    df = events_df(spark, rows).repartition(6)
+    # Keep all range partitions, so the hot entity really spans several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plain_gaps = sorted(ev.chain_gaps(df).collect())
+        split_gaps = sorted(ev.chain_gaps(df, hot_key_rows=50).collect())
+        plain_stays = sorted(ev.time_in_status_events(df).collect())
+        split_stays = sorted(ev.time_in_status_events(df, hot_key_rows=50).collect())
+        ranged = df.where(F.col("entity_id") == "hot").repartitionByRange("entity_id", "occurred_at")
+        spread = ranged.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 1
+    assert plain_gaps == split_gaps and len(plain_gaps) > 50
+    assert plain_stays == split_stays
