@@ -93,3 +93,30 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
              .withColumn(out, F.when(F.col("__edge"), F.col("__carry")).otherwise(F.col(out)))
              .drop("__pid", "__edge", "__carry"))
     return normal.unionByName(heavy)
+
+
+def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its key in ``order`` (ascending, NULLs first).
+
+    Equal to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``
+    when ``order`` is total within a key. Rows of keys with more than
+    ``hot_key_rows`` rows are range-partitioned across tasks; each task numbers
+    its rows locally and adds the row counts of the tasks before it for the same key.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
+    marked = df.join(F.broadcast(hot), list(keys), "left")
+    normal = (marked.where(F.col("__hot").isNull()).drop("__hot")
+              .withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*sort))))
+    heavy = (marked.where(F.col("__hot")).drop("__hot")
+             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
+    heavy = heavy.withColumn("__local", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*sort)))
+    sizes = heavy.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
+    heavy = (heavy.join(offsets, ["__pid", *keys], "left")
+             .withColumn(out, (F.col("__local") + F.col("__offset")).cast("int"))
+             .drop("__pid", "__local", "__offset"))
+    return normal.withColumn(out, F.col(out).cast("int")).unionByName(heavy)

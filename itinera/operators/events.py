@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.json import json_field_type, json_scalar_text, json_string, parse_payload
 from itinera.functions.time import hours_between, iso_week_start, seconds_between, utc_date
-from itinera.operators.core import HOT_KEY_ROWS, first_per_key, neighbour_value, rate
+from itinera.operators.core import HOT_KEY_ROWS, first_per_key, neighbour_value, number_in_order, rate
 from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
 ENTITY = ["entity_type", "entity_id"]
@@ -118,14 +118,18 @@ def journey_events(events: DataFrame) -> DataFrame:
     return dedup_events(events.where(F.col("correlation_id").isNotNull() & F.col("occurred_at").isNotNull()))
 
 
-def _numbered_journeys(events: DataFrame) -> DataFrame:
-    w = Window.partitionBy("correlation_id").orderBy(*event_order())
-    return journey_events(events).withColumn("step_no", F.row_number().over(w))
+def _numbered_journeys(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    kept = journey_events(events)
+    return number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", hot_key_rows)
 
 
-def journey_steps(events: DataFrame) -> DataFrame:
-    """Every journey as ordered steps, with the charge amount lifted from the payload as text."""
-    steps = _numbered_journeys(events)
+def journey_steps(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every journey as ordered steps, with the charge amount lifted from the payload as text.
+
+    Step numbers come from ``number_in_order``, so a journey with very many
+    events is numbered across several tasks.
+    """
+    steps = _numbered_journeys(events, hot_key_rows)
     return steps.select("correlation_id", "step_no", "occurred_at", "event_domain", "event_name", "entity_type",
                         "entity_id", "source_service", "actor_type",
                         json_scalar_text(parse_payload("payload"), "$.amount_usd", "payload").alias("amount_usd"))

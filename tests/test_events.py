@@ -220,3 +220,20 @@ def test_hot_entities_split_across_tasks_give_the_same_gaps_and_stays(spark):
     assert spread > 1
     assert plain_gaps == split_gaps and len(plain_gaps) > 50
     assert plain_stays == split_stays
+
+
+def test_hot_journey_numbering_matches_row_number(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows = [event(f"h{i:04d}", correlation_id="hot" if i % 5 else f"c{i % 3}", occurred_at=at(rnd.randrange(0, 30)),
+                  sequence_number=rnd.choice([None, 1, 2])) for i in range(300)]
+    df = events_df(spark, rows).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plain = sorted(ev.journey_steps(df).collect())
+        split = sorted(ev.journey_steps(df, hot_key_rows=40).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert plain == split
+    assert sorted(r.step_no for r in split if r.correlation_id == "hot") == list(range(1, 241))
