@@ -120,3 +120,31 @@ def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], ou
              .withColumn(out, (F.col("__local") + F.col("__offset")).cast("int"))
              .drop("__pid", "__local", "__offset"))
     return normal.withColumn(out, F.col(out).cast("int")).unionByName(heavy)
+
+
+def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` among earlier rows of the same key in ``order``.
+
+    Hot keys (more than ``hot_key_rows`` rows) are range-partitioned across
+    tasks; a task's rows without an earlier value in the task take the last
+    value of the tasks before it.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    earlier = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
+    marked = df.join(F.broadcast(hot), list(keys), "left")
+    normal = (marked.where(F.col("__hot").isNull()).drop("__hot")
+              .withColumn(out, F.last(value, ignorenulls=True).over(earlier)))
+    heavy = (marked.where(F.col("__hot")).drop("__hot")
+             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
+    local = Window.partitionBy("__pid", *keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    heavy = heavy.withColumn(out, F.last(value, ignorenulls=True).over(local))
+    ends = heavy.groupBy("__pid", *keys).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__end"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("__carry", F.last("__end", ignorenulls=True).over(before)).drop("__end")
+    heavy = (heavy.join(ends, ["__pid", *keys], "left")
+             .withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__pid", "__carry"))
+    return normal.unionByName(heavy)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from itinera.functions.json import json_field_type, json_scalar_text, json_string, parse_payload
 from itinera.functions.time import hours_between, iso_week_start, seconds_between, utc_date
-from itinera.operators.core import HOT_KEY_ROWS, first_per_key, neighbour_value, number_in_order, rate
+from itinera.operators.core import (HOT_KEY_ROWS, first_per_key, last_before, neighbour_value, number_in_order,
+                                    rate)
 from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
 ENTITY = ["entity_type", "entity_id"]
@@ -257,13 +258,13 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
     )
 
 
-def payment_retries(events: DataFrame, window_seconds: float = 86400.0) -> DataFrame:
+def payment_retries(events: DataFrame, window_seconds: float = 86400.0,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Retries (failed to processing) on payment entities and the time since the failure before them."""
-    pay = state_events(events).where(F.col("entity_type") == "payment")
-    w = Window.partitionBy("entity_id").orderBy(*event_order()).rowsBetween(Window.unboundedPreceding, -1)
-    failed_at = F.last(F.when(F.col("new_status") == "failed", F.col("occurred_at")), ignorenulls=True).over(w)
-    retries = (pay.withColumn("failed_at", failed_at)
-               .where((F.col("previous_status") == "failed") & (F.col("new_status") == "processing")))
+    pay = (state_events(events).where(F.col("entity_type") == "payment")
+           .withColumn("_failed_time", F.when(F.col("new_status") == "failed", F.col("occurred_at"))))
+    marked = last_before(pay, ["entity_id"], _RANK_ORDER, "_failed_time", "failed_at", hot_key_rows)
+    retries = marked.where((F.col("previous_status") == "failed") & (F.col("new_status") == "processing"))
     since = seconds_between("failed_at", "occurred_at")
     return retries.select("entity_id", "event_id", F.col("occurred_at").alias("retried_at"), "failed_at",
                           since.alias("seconds_since_failure"),

@@ -237,3 +237,21 @@ def test_hot_journey_numbering_matches_row_number(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split
     assert sorted(r.step_no for r in split if r.correlation_id == "hot") == list(range(1, 241))
+
+
+def test_hot_payment_retries_match_plain_window(spark):
+    import random
+
+    rnd = random.Random(2)
+    rows = [event(f"r{i:04d}", entity_type="payment", entity_id="pay_hot" if i % 6 else f"pay_{i % 4}",
+                  occurred_at=at(rnd.randrange(0, 40)), sequence_number=rnd.choice([None, 1, 2]),
+                  previous_status=rnd.choice(["failed", "processing", None]),
+                  new_status=rnd.choice(["failed", "processing", "succeeded"])) for i in range(300)]
+    df = events_df(spark, rows).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plain = sorted(ev.payment_retries(df).collect())
+        split = sorted(ev.payment_retries(df, hot_key_rows=40).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert plain == split and len(plain) > 20
