@@ -285,22 +285,26 @@ def time_in_status_events(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -
 
 
 def approval_latency_by_group(events: DataFrame) -> DataFrame:
-    """Time from a booking's request to its approval, per approver group named in the request."""
-    bookings = state_events(events).where(F.col("entity_type") == "booking")
-    ordered = Window.partitionBy("entity_id").orderBy(*event_order())
-    whole = Window.partitionBy("entity_id")
-    ranked = bookings.withColumn("_pos", F.row_number().over(ordered))
-    requested = F.min(F.when(F.col("new_status") == "requested",
-                             F.struct(F.col("_pos").alias("pos"), F.col("occurred_at").alias("at"),
-                                      F.col("payload").alias("payload"))))
-    marked = ranked.withColumn("_req", requested.over(whole))
-    approvals = marked.where((F.col("new_status") == "approved") & (F.col("_pos") > F.col("_req.pos")))
-    pairs = approvals.groupBy("entity_id").agg(
-        F.min(F.struct(F.col("_pos").alias("pos"), F.col("occurred_at").alias("at"))).alias("_appr"),
-        F.first("_req").alias("_req"))
+    """Time from a booking's request to its approval, per approver group named in the request.
+
+    The request is the booking's first ``requested`` event and the approval its
+    first ``approved`` event after it; both are ``min(position)`` aggregations
+    per booking (map-side combined), joined on the booking, so no booking's
+    events are gathered in one task.
+    """
+    bookings = (state_events(events).where(F.col("entity_type") == "booking")
+                .withColumn("_pos", _journey_position()))
+    requests = (bookings.where(F.col("new_status") == "requested").groupBy("entity_id")
+                .agg(F.min(F.struct(F.col("_pos").alias("pos"), F.col("occurred_at").alias("at"),
+                                    F.col("payload").alias("payload"))).alias("_req")))
+    approvals = (bookings.where(F.col("new_status") == "approved").join(requests, "entity_id")
+                 .where(F.col("_pos") > F.col("_req.pos"))
+                 .groupBy("entity_id").agg(F.min(F.struct(F.col("_pos").alias("pos"),
+                                                          F.col("occurred_at").alias("at"))).alias("_appr"),
+                                           F.min("_req").alias("_req")))
     latency = seconds_between(F.col("_req.at"), F.col("_appr.at"))
     group = json_string(parse_payload(F.col("_req.payload")), "$.approver_group")
-    return (pairs.select(group.alias("approver_group"), latency.alias("_lat"))
+    return (approvals.select(group.alias("approver_group"), latency.alias("_lat"))
             .groupBy("approver_group").agg(F.count(F.lit(1)).alias("approved_bookings"),
                                            F.avg("_lat").alias("avg_latency_seconds"),
                                            F.max("_lat").alias("max_latency_seconds")))
@@ -409,7 +413,7 @@ def approx_receive_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> Dat
                     F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds")))
 
 
-def causal_order(events: DataFrame) -> DataFrame:
+def causal_order(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Causal rank of each entity's lifecycle events.
 
     Events are ordered by time. Events sharing a timestamp are ordered by
@@ -428,14 +432,13 @@ def causal_order(events: DataFrame) -> DataFrame:
             F.coalesce(F.col("sequence_number").isNotNull(), F.lit(False)).alias("has_seq"),
             "sequence_number", "event_id", "source_service", "previous_status", "new_status"))).alias("items"),
         F.countDistinct(F.coalesce("source_service", F.lit(""))).alias("_services"))
-    w = Window.partitionBy(*ENTITY).orderBy("occurred_at")
     # Status before the tie: the new status that ends the previous group's chain
     # (the one no other event of that group continues from).
     sink = F.filter(F.col("items"), lambda x: ~F.exists(F.col("items"),
                                                          lambda y: y["previous_status"].eqNullSafe(x["new_status"])
                                                          & (y["event_id"] != x["event_id"])))
     groups = groups.withColumn("_end", F.when(F.size(sink) == 1, sink[0]["new_status"]))
-    groups = groups.withColumn("_before", F.lag("_end").over(w))
+    groups = neighbour_value(groups, ENTITY, ["occurred_at"], "_end", "_before", "previous", hot_key_rows)
     n = F.size("items")
     init = F.struct(F.array().cast("array<string>").alias("done"), F.col("_before").alias("cur"),
                     F.lit(False).alias("amb"))
@@ -461,8 +464,7 @@ def causal_order(events: DataFrame) -> DataFrame:
         F.when(n == 1, F.lit(False)).when(single_service, seq_ambiguous).otherwise(walked["amb"]).alias("ambiguous"),
     )
     positioned = ordered.select(*ts_key, "ambiguous", F.posexplode("_order").alias("_pos", "event_id"))
-    ranked = positioned.withColumn(
-        "causal_rank", F.row_number().over(Window.partitionBy(*ENTITY).orderBy("occurred_at", "_pos")))
+    ranked = number_in_order(positioned, ENTITY, ["occurred_at", "_pos"], "causal_rank", hot_key_rows)
     detail = e.select("event_id", "event_name", "source_service", "sequence_number", "previous_status",
                       "new_status")
     return ranked.join(detail, "event_id").select(

@@ -255,3 +255,21 @@ def test_hot_payment_retries_match_plain_window(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split and len(plain) > 20
+
+
+def test_hot_entity_causal_order_matches(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [event(f"q{i:04d}", entity_id="hot" if i % 3 else f"b{i % 5}", occurred_at=at(rnd.randrange(0, 25)),
+                  source_service=rnd.choice(["booking-svc", "approval-svc"]), sequence_number=rnd.choice([None, 1, 2]),
+                  previous_status=rnd.choice(["requested", "approved", None]),
+                  new_status=rnd.choice(["requested", "approved", "completed"])) for i in range(200)]
+    df = events_df(spark, rows).repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plain = sorted(ev.causal_order(df).collect())
+        split = sorted(ev.causal_order(df, hot_key_rows=30).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert plain == split
