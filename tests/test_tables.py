@@ -106,14 +106,12 @@ def test_capture_is_rerunnable(spark, scratch):
 
 
 def test_typed_csv_round_trip_and_failfast(spark, scratch):
-    good = f"{scratch}/good"
     with open(f"{scratch}/good.csv", "w") as fh:
         fh.write("id,payment_id,reservation_id,action,status,amount_usd,payment_method,payment_policy,created_at,"
                  "updated_at\n"
                  'py_1,"",bkg_1,initiation,pending,NaN,credit_card,pay_now,2026-04-01T12:00:00.000000Z,'
                  "2026-04-01T12:00:00.000001Z\n"
                  'py_2,pay_2,"bkg,2",callback,"a ""quoted""\nstatus",12.5,,pay_later,2026-04-01T12:00:00.000000Z,\n')
-    del good
     df = read_typed_csv(spark, f"{scratch}/good.csv", RAW_PAYMENTS).collect()
     assert df[0].amount_usd != df[0].amount_usd and df[0].payment_id in (None, "")
     assert df[1].reservation_id == "bkg,2" and df[1].status == 'a "quoted"\nstatus' and df[1].updated_at is None
