@@ -5,10 +5,11 @@ with the same prefix: keep deliveries with a valid envelope, restrict to
 production lifecycle traffic, then keep one delivery per ``event_id``.
 Filters always run before deduplication, as the questions define them.
 
-Shuffles: deduplication partitions by ``event_id``; per-entity and
-per-journey ordering partitions by the entity or ``correlation_id``. Both
-keys are high-cardinality; hot users or hotels only ever meet partial
-(map-side) aggregation.
+Shuffles: deduplication partitions by ``event_id`` and keeps one row per id in
+each map task before the shuffle. Per-entity and per-journey ordering goes
+through the hot-key-aware cores in ``core``, so an entity or journey with an
+outsized share of the rows is split across tasks. Hot users and hotels only
+meet aggregations that combine map-side.
 """
 
 from __future__ import annotations
