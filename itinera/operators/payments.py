@@ -217,6 +217,37 @@ def failed_payment_recovery(fact: DataFrame, window: timedelta = LOOKBACK) -> Da
         minutes_between(F.col("failed_at"), first["at"]).alias("minutes_to_recovery"))
 
 
+def payment_attempt_chains(fact: DataFrame) -> DataFrame:
+    """Per reservation with a failed payment: failures before the first success and the time to recover.
+
+    Attempts are ordered by ``initiated_at``, then ``payment_key``. Built from
+    per-reservation aggregations (combined map-side) and one join of their
+    one-row results, so a reservation with very many attempts is never
+    gathered in one task.
+    """
+    base = fact.where(F.col("reservation_id").isNotNull() & F.col("initiated_at").isNotNull())
+    position = F.struct("initiated_at", "payment_key")
+    per_res = base.groupBy("reservation_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("final_status") == "failed").alias("failed_attempts"),
+        F.min(F.when(F.col("final_status") == "failed", F.col("initiated_at"))).alias("first_failure_at"),
+        F.min(F.when(F.col("final_status") == "succeeded", position)).alias("_first_ok"))
+    with_failures = per_res.where(F.col("failed_attempts") > 0)
+    before = (base.where(F.col("final_status") == "failed").select("reservation_id", position.alias("_pos"))
+              .join(with_failures.select("reservation_id", "_first_ok"), "reservation_id")
+              .where(F.col("_first_ok").isNull() | (F.col("_pos") < F.col("_first_ok")))
+              .groupBy("reservation_id").agg(F.count(F.lit(1)).alias("failures_before_first_success")))
+    chains = with_failures.join(before, "reservation_id", "left")
+    first_ok = F.col("_first_ok.initiated_at")
+    recovered = first_ok > F.col("first_failure_at")
+    return chains.select(
+        "reservation_id", "attempts", "failed_attempts",
+        F.coalesce("failures_before_first_success", F.lit(0)).cast("bigint").alias("failures_before_first_success"),
+        "first_failure_at", first_ok.alias("first_success_at"),
+        F.when(recovered, (epoch_micros(first_ok) - epoch_micros("first_failure_at")) / F.lit(3_600_000_000.0))
+        .alias("hours_to_recover"))
+
+
 def reservation_payment_summary(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Per reservation: payment attempts, outcomes, revenue and current snapshot status."""
     per_res = fact.where(F.col("reservation_id").isNotNull()).groupBy("reservation_id").agg(

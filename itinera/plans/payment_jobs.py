@@ -95,6 +95,11 @@ def reservation_payment_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return pm.reservation_payment_summary(pm.build_payment_fact(staged_payments(spark, tables_dir), history), history)
 
 
+def payment_attempt_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts before the first success, and hours to recover, per reservation with a failure."""
+    return pm.payment_attempt_chains(payment_fact(spark, tables_dir))
+
+
 def check_unique_payment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw interaction ids found on more than one row."""
     return dq.check_unique(load_raw_payments(spark, tables_dir), "id")

@@ -154,6 +154,29 @@ FROM fact f LEFT JOIN current_rows c USING (reservation_id)
 WHERE f.reservation_id IS NOT NULL GROUP BY f.reservation_id
 """
 
+PAYMENT_ATTEMPT_CHAINS = f"""
+WITH {FACT},
+base AS (SELECT * FROM fact WHERE reservation_id IS NOT NULL AND initiated_at IS NOT NULL),
+first_ok AS (
+  SELECT reservation_id, initiated_at AS ok_at, payment_key AS ok_key FROM base WHERE final_status = 'succeeded'
+  QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY initiated_at, payment_key) = 1),
+per_res AS (
+  SELECT reservation_id, count(*)::BIGINT AS attempts,
+         count_if(coalesce(final_status = 'failed', false))::BIGINT AS failed_attempts,
+         min(CASE WHEN final_status = 'failed' THEN initiated_at END) AS first_failure_at
+  FROM base GROUP BY 1)
+SELECT p.reservation_id, p.attempts, p.failed_attempts,
+       (SELECT count(*) FROM base b WHERE b.reservation_id = p.reservation_id AND b.final_status = 'failed'
+          AND (o.ok_at IS NULL OR b.initiated_at < o.ok_at
+               OR (b.initiated_at = o.ok_at AND b.payment_key < o.ok_key)))::BIGINT
+         AS failures_before_first_success,
+       p.first_failure_at, o.ok_at AS first_success_at,
+       CASE WHEN o.ok_at > p.first_failure_at
+            THEN (epoch_us(o.ok_at) - epoch_us(p.first_failure_at)) / 3600000000.0 END AS hours_to_recover
+FROM per_res p LEFT JOIN first_ok o USING (reservation_id)
+WHERE p.failed_attempts > 0
+"""
+
 CHECK_UNIQUE_PAYMENT_IDS = """
 SELECT id, count(*)::BIGINT AS occurrences FROM raw_payments WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
@@ -215,6 +238,7 @@ BY_QUERY = {
     "top_companies_by_revenue": TOP_COMPANIES_BY_REVENUE,
     "failed_payment_recovery": FAILED_PAYMENT_RECOVERY,
     "reservation_payment_summary": RESERVATION_PAYMENT_SUMMARY,
+    "payment_attempt_chains": PAYMENT_ATTEMPT_CHAINS,
     "check_unique_payment_ids": CHECK_UNIQUE_PAYMENT_IDS,
     "check_staged_not_null": CHECK_STAGED_NOT_NULL,
     "check_payment_id_assigned": CHECK_PAYMENT_ID_ASSIGNED,

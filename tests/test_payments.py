@@ -173,3 +173,13 @@ def test_final_status_and_start_standalone(spark):
     keyed = pm.resolve_payment_key(pm.stage_payments(raw))
     assert [r.status for r in pm.final_status(keyed).collect()] == ["succeeded"]
     assert [r.initiated_at for r in pm.payment_start(keyed).collect()] == [at(0)]
+
+
+def test_payment_attempt_chains(spark):
+    rows = [fact_row("a1", "r1", "failed", at(0), at(1)), fact_row("a2", "r1", "failed", at(2), at(3)),
+            fact_row("a3", "r1", "succeeded", at(5), at(6)), fact_row("a4", "r1", "failed", at(9), at(9)),
+            fact_row("b1", "r2", "failed", at(0), at(1)),
+            fact_row("c1", "r3", "succeeded", at(0), at(1)), fact_row("c2", "r3", "failed", at(4), at(5))]
+    out = {r.reservation_id: (r.attempts, r.failed_attempts, r.failures_before_first_success, r.hours_to_recover)
+           for r in pm.payment_attempt_chains(_fact_rows(spark, rows)).collect()}
+    assert out == {"r1": (4, 3, 2, 5.0), "r2": (1, 1, 1, None), "r3": (2, 1, 0, None)}
