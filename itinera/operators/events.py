@@ -378,6 +378,19 @@ def destination_search_demand(events: DataFrame) -> DataFrame:
                                                          F.countDistinct("subject_user_id").alias("travelers"))
 
 
+def schema_version_mix(events: DataFrame) -> DataFrame:
+    """Per ISO week and event type, the events on each payload schema version and their share.
+
+    Counted once per event (original delivery). The share is taken over the
+    already aggregated rows, a handful per week and event type.
+    """
+    first = dedup_events(events).where(F.col("event_name").isNotNull() & F.col("occurred_at").isNotNull())
+    counts = (first.groupBy(iso_week_start("occurred_at").alias("week"), "event_name", "schema_version")
+              .agg(F.count(F.lit(1)).alias("events")))
+    total = F.sum("events").over(Window.partitionBy("week", "event_name"))
+    return counts.withColumn("share", rate(F.col("events"), total))
+
+
 def top_hotels_by_clicks(events: DataFrame, top: int = 20) -> DataFrame:
     """The most clicked hotels with the bookings started on each; a distributed top-k."""
     base = dedup_events(events).where(has_envelope() & (F.col("environment") == "prod"))

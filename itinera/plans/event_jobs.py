@@ -103,6 +103,11 @@ def destination_search_demand(spark: SparkSession, tables_dir: str) -> DataFrame
     return ev.destination_search_demand(load_events(spark, tables_dir))
 
 
+def schema_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of each payload schema version per event type."""
+    return ev.schema_version_mix(load_events(spark, tables_dir))
+
+
 def top_hotels_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most clicked hotels with the bookings started on each."""
     return ev.top_hotels_by_clicks(load_events(spark, tables_dir))

@@ -351,6 +351,17 @@ WHERE NOT EXISTS (SELECT 1 FROM registered r WHERE r.event_name = f.event_name A
 GROUP BY ALL
 """
 
+SCHEMA_VERSION_MIX = f"""
+WITH {DEDUPED},
+counts AS (
+  SELECT CAST(date_trunc('week', timezone('UTC', occurred_at)) AS DATE) AS week, event_name, schema_version,
+         count(*)::BIGINT AS events
+  FROM deduped WHERE event_name IS NOT NULL AND occurred_at IS NOT NULL GROUP BY ALL)
+SELECT week, event_name, schema_version, events,
+       events::DOUBLE / sum(events) OVER (PARTITION BY week, event_name) AS share
+FROM counts
+"""
+
 BY_QUERY = {
     "dedup_events": DEDUP_EVENTS,
     "prod_lifecycle_events": PROD_LIFECYCLE_EVENTS,
@@ -374,5 +385,6 @@ BY_QUERY = {
     "illegal_transitions": ILLEGAL_TRANSITIONS,
     "check_payload_contract": CHECK_PAYLOAD_CONTRACT,
     "stuck_bookings": STUCK_BOOKINGS,
+    "schema_version_mix": SCHEMA_VERSION_MIX,
     "unregistered_payload_fields": UNREGISTERED_PAYLOAD_FIELDS,
 }

@@ -273,3 +273,14 @@ def test_hot_entity_causal_order_matches(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split
+
+
+def test_schema_version_mix(spark):
+    rows = [event("v1", event_name="payment_charged", schema_version=1),
+            event("v1", event_name="payment_charged", schema_version=1, received_at=at(0, 30)),
+            event("v2", event_name="payment_charged", schema_version=2),
+            event("v3", event_name="payment_charged", schema_version=2),
+            event("v4", event_name="payment_charged", schema_version=None),
+            event("v5", event_name="payment_charged", schema_version=2, occurred_at=None)]
+    out = {r.schema_version: (r.events, r.share) for r in ev.schema_version_mix(events_df(spark, rows)).collect()}
+    assert out == {1: (1, 0.25), 2: (2, 0.5), None: (1, 0.25)}
