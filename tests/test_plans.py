@@ -46,3 +46,9 @@ def test_top1_per_key_uses_group_limit(spark, data_root):
     df = event_jobs.dedup_events(spark, f"{data_root}/sf0.001")
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString() or \
         "WindowGroupLimit" in plan_text(df)
+
+
+def test_fact_scans_each_feed_once(spark, data_root):
+    text = plan_text(payment_jobs.payment_fact(spark, f"{data_root}/sf0.001"))
+    assert text.count("raw_payments.parquet") == 1
+    assert text.count("raw_reservations.parquet") == 1
