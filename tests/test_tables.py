@@ -150,3 +150,15 @@ def test_ingest_after_a_stop_midway_appends_each_row_once(spark, scratch):
     event_log.ingest_deliveries(batch, log, bad, batch_id="b7")
     got = sorted(r.event_id for r in event_log.read_log(spark, log).collect())
     assert got == sorted(r["event_id"] for r in rows)
+
+
+def test_ingest_law_on_odd_rows(spark, scratch, data_root):
+    deliveries = read_table(spark, f"{data_root}/odd", "bi_events")
+    result = event_log.ingest_deliveries(deliveries, f"{scratch}/log", f"{scratch}/bad", batch_id="odd")
+    appended = event_log.read_log(spark, result.log_path)
+    quarantined = event_log.read_quarantine(spark, result.quarantine_path)
+    assert appended.count() + quarantined.count() == deliveries.count()
+    assert quarantined.where(F.col("event_id").isNotNull() & F.col("event_domain").isNotNull()
+                             & F.col("event_name").isNotNull() & F.col("entity_type").isNotNull()
+                             & F.col("entity_id").isNotNull() & F.col("occurred_at").isNotNull()).count() == 0
+    assert appended.where(F.col("event_date") != F.to_date("occurred_at")).count() == 0
