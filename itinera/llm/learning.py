@@ -72,6 +72,7 @@ class Logistic:
         """Fit to collected rows of (label, features); no rows leave every score at 0.5."""
         if not rows:
             return cls(np.zeros((1, width)), np.array([0.5]))
+        rows = sorted(rows, key=lambda r: (r["label"], r["features"]))  # so that every run sums in the same order
         return cls(np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows]))
 
     def _design(self, features: np.ndarray) -> np.ndarray:

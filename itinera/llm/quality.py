@@ -93,7 +93,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_P
             yield pd.DataFrame({"label": batch["label"], "features": list(found)})
 
     rows = (sample.where("part >= 0.5").mapInPandas(measure, "label int, features array<double>")
-            .orderBy("features").collect())
+            .collect())
     return QualityModel(sizes, Logistic.on_rows(rows, 4))
 
 

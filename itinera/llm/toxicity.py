@@ -152,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_
             yield pd.DataFrame({"label": batch["label"], "features": list(found)})
 
     rows = (sample.where("part >= 0.5").mapInPandas(measure, "label int, features array<double>")
-            .orderBy("features").collect())
+            .collect())
     return ToxicityModel(distance, Logistic.on_rows(rows, WIDTH))
 
 

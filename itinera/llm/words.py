@@ -31,20 +31,24 @@ class WordHasher:
         steps[:, 0] = 1
         self.powers, self.inverses = np.multiply.accumulate(steps, axis=1)
 
-    def words(self, text: str | None) -> np.ndarray:
-        """One hash for each word, in order.
+    def spans(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the words in encoded text, the text as numbers, and where the words start and end in it.
 
         A word's hash is a polynomial of its bytes; differences of one running
         sum over the text give those of all words.
         """
-        data = np.frombuffer(b" " + (text or "").encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
-        if len(data) > len(self.powers):
-            self._grow(len(data))
-        space = _IS_SPACE[data]
+        codes = np.frombuffer(b" " + data.lower() + b" ", np.uint8)
+        if len(codes) > len(self.powers):
+            self._grow(len(codes))
+        space = _IS_SPACE[codes]
         edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-        running = np.cumsum(_BYTE[data] * self.powers[:len(data)])
+        running = np.cumsum(_BYTE[codes] * self.powers[:len(codes)])
         starts, ends = edges[::2], edges[1::2]
-        return mix((running[ends - 1] - running[starts - 1]) * self.inverses[starts])
+        return mix((running[ends - 1] - running[starts - 1]) * self.inverses[starts]), codes, starts, ends
+
+    def words(self, text: str | None) -> np.ndarray:
+        """One hash for each word, in order."""
+        return self.spans((text or "").encode("utf-8", "surrogatepass"))[0]
 
     def shingles(self, text: str | None, width: int) -> np.ndarray:
         """The distinct runs of ``width`` words, sorted; a shorter text is one run, one without words none."""
