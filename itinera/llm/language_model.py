@@ -12,6 +12,7 @@ Spark collects from all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ RATE = 1.0
 # Documents in a block that is scored together, and bytes of text worked on at a time.
 BLOCK_DOCS = 3000
 BUFFER = 1 << 20
+# Buffers whose words are counted together before they are sent on.
+BUFFERS_COUNTED = 12
 # The end of a text as a word: a byte that UTF-8 never uses.
 END = b" \xff "
 
@@ -148,8 +151,8 @@ def word_counts(docs: DataFrame, spelling: np.ndarray) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(spelling)
         for batch in batches:
-            found = [reader.tokens(data) for data in reader.buffers(batch["text"].tolist())]
-            if found:
+            buffers = reader.buffers(batch["text"].tolist())
+            while found := [reader.tokens(data) for data in islice(buffers, BUFFERS_COUNTED)]:
                 words, classes = (np.concatenate(x) for x in zip(*found, strict=True))
                 words, first, n = np.unique(words, return_index=True, return_counts=True)
                 yield pd.DataFrame({"word": words.view(np.int64), "class": classes[first], "n": n})
@@ -187,11 +190,11 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     dealt = staged(dealt.repartition("block").sortWithinPartitions("block"), "document-blocks")
 
     def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
+        reader = Reader(spelling)
         for batch in batches:
             for block, texts in batch.groupby("block")["text"]:
-                data = END.join((t or "").encode("utf-8", "surrogatepass") for t in texts) + END
-                yield pd.DataFrame({"block": block, "word": np.unique(hasher.spans(data)[0]).view(np.int64)})
+                found = [np.unique(reader.hasher.spans(data)[0]) for data in reader.buffers(texts.tolist())]
+                yield pd.DataFrame({"block": block, "word": np.unique(np.concatenate(found)).view(np.int64)})
 
     known = dealt.mapInPandas(vocabulary, "block long, word long").join(counts.select("word", "n"), "word")
 
