@@ -187,7 +187,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     blocks = max(1, -(-docs.count() // BLOCK_DOCS))
     kind = docs.schema["doc_id"].dataType.simpleString()
     dealt = docs.select(F.floor(unit_hash("doc_id", seed=32) * blocks).alias("block"), "doc_id", "text")
-    dealt = staged(dealt.repartition("block").sortWithinPartitions("block"), "document-blocks")
+    dealt = dealt.repartition("block")  # one shuffle of the texts serves both uses below
 
     def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(spelling)
