@@ -12,13 +12,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_LAST = "~end~"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """VARIANT of the payload text, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_col(payload))
+    """VARIANT of the payload text, NULL when the text is NULL or not valid JSON.
+
+    The parser ignores what follows a complete value. Read as the first of two
+    items of an array, a text with anything after its value loses the second.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(f',"{_LAST}"]')))
+    whole = ((F.try_variant_get(items, F.lit("$[1]"), "string") == _LAST)
+             & F.try_variant_get(items, F.lit("$[2]"), "variant").isNull())
+    return F.when(whole, F.try_variant_get(items, F.lit("$[0]"), "variant"))
 
 
 def json_field(variant: Column | str, path: Column | str) -> Column:

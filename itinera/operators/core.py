@@ -5,8 +5,8 @@
   map task already drops rows that cannot win.
 * ``changed_from_previous``: keep rows whose value differs NULL-safely from the
   row before them within a key.
-* ``maybe_broadcast``: broadcast a lookup side only after its row count is
-  checked; larger sides are left to the planner (sort-merge or AQE).
+* ``neighbour_value``, ``number_in_order`` and ``last_before``: window functions
+  over a key of any size, split into time slices.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
+from pyspark.sql.window import WindowSpec
 
 _RANK = "__rank"
 
@@ -36,115 +38,89 @@ def changed_from_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Co
     return df.withColumn(previous_alias, prev).where(~F.col(value).eqNullSafe(F.col(previous_alias)))
 
 
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+def rate(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` as a double; NULL for a NULL side or a zero denominator."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Rows of a key are worked on in slices of this length: a day, in microseconds.
+SLICE_WIDTH = 86_400_000_000
+_SLICE, _EDGE, _BEFORE = "__slice", "__edge", "__before"
 
 
-def rate(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double; NULL for a NULL side or a zero denominator."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+def _sliced(df: DataFrame, order: Sequence[str], width: int) -> DataFrame:
+    """Number the slice of each row from the first column of ``order``, a timestamp or a whole number."""
+    first = F.col(order[0])
+    number = F.unix_micros(first) if isinstance(df.schema[order[0]].dataType, TimestampType) else first.cast("long")
+    # NULLs sort first, so their slice comes before all others.
+    return df.withColumn(_SLICE, F.coalesce(F.floor(number / width), F.lit(-(1 << 62))))
+
+
+def _with_edges(sliced: DataFrame, keys: Sequence[str], end: Column, carried: Column, column: str,
+                edge: int) -> DataFrame:
+    """Add to every slice of a key one row that holds, in ``column``, what the other slices hand over to it.
+
+    ``end`` sums up a slice, and ``carried`` is taken over a key's slices in
+    order. The added row has ``edge`` in the column ``__edge``, all others 1.
+    """
+    ends = sliced.groupBy(*keys, _SLICE).agg(end.alias("__end"))
+    ends = ends.select(*keys, _SLICE, carried.alias(column), F.lit(edge).alias(_EDGE))
+    return sliced.withColumn(_EDGE, F.lit(1)).unionByName(ends, allowMissingColumns=True)
 
 
-# A key with more rows than this is treated as hot by ``neighbour_value``. The set
-# of hot keys is at most (rows / HOT_KEY_ROWS) long, which bounds its broadcast.
-HOT_KEY_ROWS = 5_000_000
+def _order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _SLICE).orderBy(_EDGE, *[F.col(c).asc_nulls_first() for c in order])
 
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                    direction: str = "previous", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    direction: str = "previous", slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key in ``order``.
 
     Equal to ``lag``/``lead`` over ``Window.partitionBy(keys).orderBy(order)``
     with ``order`` ascending and NULLs first, which must be a total order within
-    a key. Keys with more than ``hot_key_rows`` rows are not sent whole to one
-    task: their rows are range-partitioned on ``keys + order`` across tasks,
-    neighbours are taken within each task, and the first (or last) row of each
-    task takes the value from the nearest task before (or after) it, read
-    from a table of one row per task and hot key.
+    a key. Each key is split into time slices, so that one with very many rows is
+    spread over many tasks; a slice gets the value next to it from a table of one
+    row for each key and slice.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
-    shift = F.lag if direction == "previous" else F.lead
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
-    marked = df.join(F.broadcast(hot), list(keys), "left")
-    normal = marked.where(F.col("__hot").isNull()).drop("__hot")
-    normal = normal.withColumn(out, shift(value).over(Window.partitionBy(*keys).orderBy(*sort)))
-
-    heavy = (marked.where(F.col("__hot")).drop("__hot")
-             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
-    local = Window.partitionBy("__pid", *keys).orderBy(*sort)
-    edge_rank = F.row_number().over(local if direction == "previous" else Window.partitionBy("__pid", *keys)
-                                    .orderBy(*[F.col(c).desc_nulls_last() for c in order]))
-    heavy = heavy.withColumn(out, shift(value).over(local)).withColumn("__edge", edge_rank == 1)
-    position = F.struct(*order)
-    pick = F.max_by if direction == "previous" else F.min_by
-    ends = heavy.groupBy("__pid", *keys).agg(pick(value, position).alias("__end"))
-    across = Window.partitionBy(*keys).orderBy("__pid")
-    ends = ends.withColumn("__carry", shift("__end").over(across)).drop("__end")
-    heavy = (heavy.join(ends, ["__pid", *keys], "left")
-             .withColumn(out, F.when(F.col("__edge"), F.col("__carry")).otherwise(F.col(out)))
-             .drop("__pid", "__edge", "__carry"))
-    return normal.unionByName(heavy)
+    previous = direction == "previous"
+    shift, pick = (F.lag, F.max_by) if previous else (F.lead, F.min_by)
+    carried = shift("__end").over(Window.partitionBy(*keys).orderBy(_SLICE))
+    rows = _with_edges(_sliced(df, order, slice_width).withColumn(_BEFORE, F.col(value)), keys,
+                       pick(value, F.struct(*order)), carried, _BEFORE, 0 if previous else 2)
+    return (rows.withColumn(out, shift(_BEFORE).over(_order(keys, order))).where(F.col(_EDGE) == 1)
+            .select(*[c for c in df.columns if c != out], out))
 
 
 def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
-                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key in ``order`` (ascending, NULLs first).
 
     Equal to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order)``
-    when ``order`` is total within a key. Rows of keys with more than
-    ``hot_key_rows`` rows are range-partitioned across tasks; each task numbers
-    its rows locally and adds the row counts of the tasks before it for the same key.
+    when ``order`` is total within a key. Rows are numbered within time slices,
+    which then add the number of rows in the slices before them.
     """
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
-    marked = df.join(F.broadcast(hot), list(keys), "left")
-    normal = (marked.where(F.col("__hot").isNull()).drop("__hot")
-              .withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*sort))))
-    heavy = (marked.where(F.col("__hot")).drop("__hot")
-             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
-    heavy = heavy.withColumn("__local", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*sort)))
-    sizes = heavy.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0))).drop("__size")
-    heavy = (heavy.join(offsets, ["__pid", *keys], "left")
-             .withColumn(out, (F.col("__local") + F.col("__offset")).cast("int"))
-             .drop("__pid", "__local", "__offset"))
-    return normal.withColumn(out, F.col(out).cast("int")).unionByName(heavy)
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("__end").over(earlier), F.lit(0))
+    rows = _with_edges(_sliced(df, order, slice_width).withColumn(_BEFORE, F.lit(1).cast("long")), keys,
+                       F.count(F.lit(1)), carried, _BEFORE, 0)
+    so_far = _order(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn(out, F.sum(_BEFORE).over(so_far).cast("int")).where(F.col(_EDGE) == 1)
+            .select(*[c for c in df.columns if c != out], out))
 
 
 def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` among earlier rows of the same key in ``order``.
 
-    Hot keys (more than ``hot_key_rows`` rows) are range-partitioned across
-    tasks; a task's rows without an earlier value in the task take the last
-    value of the tasks before it.
+    Keys are split into time slices; a slice starts from the last value of the
+    slices before it.
     """
-    sort = [F.col(c).asc_nulls_first() for c in order]
-    earlier = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_key_rows).select(*keys, F.lit(True).alias("__hot"))
-    marked = df.join(F.broadcast(hot), list(keys), "left")
-    normal = (marked.where(F.col("__hot").isNull()).drop("__hot")
-              .withColumn(out, F.last(value, ignorenulls=True).over(earlier)))
-    heavy = (marked.where(F.col("__hot")).drop("__hot")
-             .repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id()))
-    local = Window.partitionBy("__pid", *keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-    heavy = heavy.withColumn(out, F.last(value, ignorenulls=True).over(local))
-    ends = heavy.groupBy("__pid", *keys).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__end"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.withColumn("__carry", F.last("__end", ignorenulls=True).over(before)).drop("__end")
-    heavy = (heavy.join(ends, ["__pid", *keys], "left")
-             .withColumn(out, F.coalesce(F.col(out), F.col("__carry"))).drop("__pid", "__carry"))
-    return normal.unionByName(heavy)
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    rows = _with_edges(_sliced(df, order, slice_width).withColumn(_BEFORE, F.col(value)), keys, last,
+                       F.last("__end", ignorenulls=True).over(earlier), _BEFORE, 0)
+    so_far = _order(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn(out, F.last(_BEFORE, ignorenulls=True).over(so_far)).where(F.col(_EDGE) == 1)
+            .select(*[c for c in df.columns if c != out], out))

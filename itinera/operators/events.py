@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.json import json_field_type, json_scalar_text, json_string, parse_payload
 from itinera.functions.time import hours_between, iso_week_start, seconds_between, utc_date
-from itinera.operators.core import (HOT_KEY_ROWS, first_per_key, last_before, neighbour_value, number_in_order,
+from itinera.operators.core import (SLICE_WIDTH, first_per_key, last_before, neighbour_value, number_in_order,
                                     rate)
 from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
@@ -105,10 +105,10 @@ def stuck_entities(events: DataFrame, entity_type: str, statuses: tuple[str, ...
             .where(F.col("hours_waiting") > max_age.total_seconds() / 3600.0))
 
 
-def chain_gaps(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def chain_gaps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Events whose claimed previous status is not the new status of the entity's prior event."""
     e = neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "new_status",
-                        "expected_previous_status", "previous", hot_key_rows)
+                        "expected_previous_status", "previous", slice_width)
     gaps = e.where(F.col("expected_previous_status").isNotNull()
                    & ~F.col("previous_status").eqNullSafe(F.col("expected_previous_status")))
     return gaps.select(*ENTITY, "event_id", "event_name", "occurred_at", "expected_previous_status",
@@ -120,18 +120,18 @@ def journey_events(events: DataFrame) -> DataFrame:
     return dedup_events(events.where(F.col("correlation_id").isNotNull() & F.col("occurred_at").isNotNull()))
 
 
-def _numbered_journeys(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _numbered_journeys(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     kept = journey_events(events)
-    return number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", hot_key_rows)
+    return number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", slice_width)
 
 
-def journey_steps(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def journey_steps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Every journey as ordered steps, with the charge amount lifted from the payload as text.
 
     Step numbers come from ``number_in_order``, so a journey with very many
     events is numbered across several tasks.
     """
-    steps = _numbered_journeys(events, hot_key_rows)
+    steps = _numbered_journeys(events, slice_width)
     return steps.select("correlation_id", "step_no", "occurred_at", "event_domain", "event_name", "entity_type",
                         "entity_id", "source_service", "actor_type",
                         json_scalar_text(parse_payload("payload"), "$.amount_usd", "payload").alias("amount_usd"))
@@ -260,11 +260,11 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
 
 
 def payment_retries(events: DataFrame, window_seconds: float = 86400.0,
-                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Retries (failed to processing) on payment entities and the time since the failure before them."""
     pay = (state_events(events).where(F.col("entity_type") == "payment")
            .withColumn("_failed_time", F.when(F.col("new_status") == "failed", F.col("occurred_at"))))
-    marked = last_before(pay, ["entity_id"], _RANK_ORDER, "_failed_time", "failed_at", hot_key_rows)
+    marked = last_before(pay, ["entity_id"], _RANK_ORDER, "_failed_time", "failed_at", slice_width)
     retries = marked.where((F.col("previous_status") == "failed") & (F.col("new_status") == "processing"))
     since = seconds_between("failed_at", "occurred_at")
     return retries.select("entity_id", "event_id", F.col("occurred_at").alias("retried_at"), "failed_at",
@@ -272,10 +272,10 @@ def payment_retries(events: DataFrame, window_seconds: float = 86400.0,
                           F.coalesce(since <= window_seconds, F.lit(False)).alias("within_24h"))
 
 
-def time_in_status_events(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def time_in_status_events(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Time each entity spends in each status, closed by the entity's next event."""
     nxt = neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "occurred_at", "_next",
-                          "next", hot_key_rows)
+                          "next", slice_width)
     stays = nxt.withColumn("_stay", seconds_between("occurred_at", "_next"))
     return stays.groupBy("entity_type", F.col("new_status").alias("status")).agg(
         F.count(F.lit(1)).alias("stays"),
@@ -427,7 +427,7 @@ def approx_receive_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> Dat
                     F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds")))
 
 
-def causal_order(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Causal rank of each entity's lifecycle events.
 
     Events are ordered by time. Events sharing a timestamp are ordered by
@@ -452,7 +452,7 @@ def causal_order(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
                                                          lambda y: y["previous_status"].eqNullSafe(x["new_status"])
                                                          & (y["event_id"] != x["event_id"])))
     groups = groups.withColumn("_end", F.when(F.size(sink) == 1, sink[0]["new_status"]))
-    groups = neighbour_value(groups, ENTITY, ["occurred_at"], "_end", "_before", "previous", hot_key_rows)
+    groups = neighbour_value(groups, ENTITY, ["occurred_at"], "_end", "_before", "previous", slice_width)
     n = F.size("items")
     init = F.struct(F.array().cast("array<string>").alias("done"), F.col("_before").alias("cur"),
                     F.lit(False).alias("amb"))
@@ -478,7 +478,7 @@ def causal_order(events: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
         F.when(n == 1, F.lit(False)).when(single_service, seq_ambiguous).otherwise(walked["amb"]).alias("ambiguous"),
     )
     positioned = ordered.select(*ts_key, "ambiguous", F.posexplode("_order").alias("_pos", "event_id"))
-    ranked = number_in_order(positioned, ENTITY, ["occurred_at", "_pos"], "causal_rank", hot_key_rows)
+    ranked = number_in_order(positioned, ENTITY, ["occurred_at", "_pos"], "causal_rank", slice_width)
     detail = e.select("event_id", "event_name", "source_service", "sequence_number", "previous_status",
                       "new_status")
     return ranked.join(detail, "event_id").select(

@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from itinera.functions.json import is_json_object, json_field, parse_payload
 from itinera.functions.time import MICROS_PER_HOUR, epoch_micros
-from itinera.operators.core import maybe_broadcast
 from itinera.operators.events import dedup_events, state_events
 from itinera.schemas import REQUIRED_EVENT_FIELDS
 
@@ -100,7 +99,7 @@ def check_envelope(events: DataFrame) -> DataFrame:
 def illegal_transitions(events: DataFrame, matrix: DataFrame) -> DataFrame:
     """Lifecycle transitions the matrix does not allow for their entity type; creations are skipped."""
     moves = state_events(events).where(F.col("previous_status").isNotNull())
-    allowed = maybe_broadcast(matrix.select("entity_type", "previous_status", "new_status").distinct())
+    allowed = matrix.select("entity_type", "previous_status", "new_status").distinct()
     bad = moves.join(allowed, ["entity_type", "previous_status", "new_status"], "left_anti")
     return bad.select("event_id", "entity_type", "entity_id", "previous_status", "new_status", "occurred_at")
 
@@ -138,7 +137,7 @@ def check_payload_contract(events: DataFrame, contracts: DataFrame) -> DataFrame
     one parse of its payload, so the events are read and shuffled once.
     """
     rows = dedup_events(events).where(F.col("event_name").isNotNull())
-    registry = maybe_broadcast(contracts.groupBy("event_name", "schema_version").agg(
+    registry = (contracts.groupBy("event_name", "schema_version").agg(
         F.collect_list(F.struct("field_path", "field_type", "is_required")).alias("_fields")))
     judged = rows.join(registry, ["event_name", "schema_version"], "left").withColumn("_v", parse_payload("payload"))
     v = F.col("_v")
@@ -171,12 +170,12 @@ def unregistered_payload_fields(events: DataFrame, contracts: DataFrame) -> Data
     rows = dedup_events(events).where(F.col("event_name").isNotNull())
     registered = contracts.select("event_name", "schema_version",
                                   F.regexp_extract("field_path", r"^\$\.([^.\[]+)", 1).alias("field_name")).distinct()
-    versions = maybe_broadcast(registered.select("event_name", "schema_version").distinct())
+    versions = (registered.select("event_name", "schema_version").distinct())
     objects = (rows.join(versions, ["event_name", "schema_version"], "left_semi")
                .where(is_json_object(parse_payload("payload"))))
     fields = objects.select("event_name", "schema_version", "occurred_at",
                             F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field_name"))
-    extra = fields.join(maybe_broadcast(registered), ["event_name", "schema_version", "field_name"], "left_anti")
+    extra = fields.join(registered, ["event_name", "schema_version", "field_name"], "left_anti")
     return extra.groupBy("event_name", "schema_version", "field_name").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("occurred_at").alias("first_seen"))
 

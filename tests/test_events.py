@@ -210,9 +210,9 @@ def test_hot_entities_split_across_tasks_give_the_same_gaps_and_stays(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         plain_gaps = sorted(ev.chain_gaps(df).collect())
-        split_gaps = sorted(ev.chain_gaps(df, hot_key_rows=50).collect())
+        split_gaps = sorted(ev.chain_gaps(df, slice_width=3_600_000_000).collect())
         plain_stays = sorted(ev.time_in_status_events(df).collect())
-        split_stays = sorted(ev.time_in_status_events(df, hot_key_rows=50).collect())
+        split_stays = sorted(ev.time_in_status_events(df, slice_width=3_600_000_000).collect())
         ranged = df.where(F.col("entity_id") == "hot").repartitionByRange("entity_id", "occurred_at")
         spread = ranged.select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
@@ -232,7 +232,7 @@ def test_hot_journey_numbering_matches_row_number(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         plain = sorted(ev.journey_steps(df).collect())
-        split = sorted(ev.journey_steps(df, hot_key_rows=40).collect())
+        split = sorted(ev.journey_steps(df, slice_width=3_600_000_000).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split
@@ -251,7 +251,7 @@ def test_hot_payment_retries_match_plain_window(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         plain = sorted(ev.payment_retries(df).collect())
-        split = sorted(ev.payment_retries(df, hot_key_rows=40).collect())
+        split = sorted(ev.payment_retries(df, slice_width=3_600_000_000).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split and len(plain) > 20
@@ -269,7 +269,7 @@ def test_hot_entity_causal_order_matches(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         plain = sorted(ev.causal_order(df).collect())
-        split = sorted(ev.causal_order(df, hot_key_rows=30).collect())
+        split = sorted(ev.causal_order(df, slice_width=3_600_000_000).collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert plain == split
