@@ -58,6 +58,16 @@ def test_upsert_rewrites_only_touched_days(spark, scratch):
                                                                                          ("d2", "pending")]
 
 
+def test_a_row_that_leaves_a_day_empty_is_held_once(spark, scratch):
+    path = f"{scratch}/stg"
+    staging.stage_full(spark, payments_df(spark, [payment("moved"), payment("other", created_at=at(48))]), path)
+    later = stage_payments(payments_df(spark, [payment("moved", created_at=at(24), updated_at=at(50))]))
+    for _ in range(2):
+        staging.upsert_staged(spark, later, path)
+        assert rows_of(staging.read_staged(spark, path), "payment_event_id", "created_at") == [
+            ("moved", at(24)), ("other", at(48))]
+
+
 def test_newer_only_upsert_ignores_older_versions_and_replays(spark, scratch):
     path = f"{scratch}/stg"
     staging.write_staged(stage_payments(payments_df(spark, [payment("x", status="succeeded", updated_at=at(5))])), path)
