@@ -22,13 +22,13 @@ from itinera.llm.learning import DECISION_SCORE, Logistic, id_remainder, labelle
 from itinera.llm.staging import staged
 from itinera.sources.tables import read_table
 
-WINDOW_BYTES = 128
+WINDOW_BYTES = 96
 # Windows overlap by this much, so that a word cut by one window is whole in the next.
 OVERLAP_BYTES = 16
 SLICE_CHARS = 2000
 # Labelled documents to learn from, for each class: half feed the dictionaries, half the calibration.
 ROWS_PER_CLASS = 6000
-ORDINARY_BYTES = 6 << 10
+ORDINARY_BYTES = 48 << 10
 TOXIC_BYTES = 32 << 10
 GRAM = 5
 # A gram is typical of toxic text when at least this many toxic slices hold it, this many times as often as
@@ -39,9 +39,9 @@ MIN_DEVIATIONS = 4.0
 # Gains in bytes whose frequency among the windows of a text is a feature of it.
 GAINS = (1, 2, 3, 5)
 WIDTH = 3 + 2 * len(GAINS)
-# An optimal parse with short matches: a single insult in a window already changes the size.
-PARAMETERS = {"window_log": 17, "hash_log": 16, "chain_log": 16, "search_log": 8, "min_match": 3, "target_length": 32,
-              "strategy": zstandard.STRATEGY_BTOPT}
+# Matches from four bytes on: a single insult in a window already changes the size.
+PARAMETERS = {"window_log": 17, "hash_log": 15, "chain_log": 15, "search_log": 4, "min_match": 4, "target_length": 32,
+              "strategy": zstandard.STRATEGY_LAZY2}
 
 
 def _grams(data: bytes) -> np.ndarray:
