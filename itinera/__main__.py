@@ -4,7 +4,8 @@
     python -m itinera <job> <tables_dir> [--out PATH] [--show N]
 
 The result is written as Parquet to ``--out`` (which must not exist yet) or
-its first rows are printed. The session uses the recommended settings.
+its first rows are printed. The session uses the recommended settings. The exit
+code is 1 when a data test that the job ran has the outcome ``error``, else 0.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import argparse
 import inspect
 import sys
 
+from itinera.operators.quality import ERROR
 from itinera.plans import event_jobs, history_jobs, payment_jobs, warehouse_jobs
 
 _HELPERS = {"load_events", "load_raw_payments", "load_snapshots", "staged_payments", "reservation_history_of",
@@ -30,6 +32,17 @@ def available_jobs() -> dict:
     return jobs
 
 
+def tests_failed(spark, result) -> bool:
+    """Whether a test report that the job returned, or published during a build, holds an error."""
+    if "outcome" in result.columns:
+        report = result
+    elif spark.catalog.tableExists(warehouse_jobs.TEST_REPORT):
+        report = spark.table(warehouse_jobs.TEST_REPORT)
+    else:
+        return False
+    return not report.where(report["outcome"] == ERROR).isEmpty()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m itinera", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -54,12 +67,14 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    spark.catalog.dropTempView(warehouse_jobs.TEST_REPORT)
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.parquet(args.out)
+        result = spark.read.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(tests_failed(spark, result))
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ meet aggregations that combine map-side.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,12 +29,17 @@ from itinera.schemas import EVENT_COLUMNS, REQUIRED_EVENT_FIELDS
 
 ENTITY = ["entity_type", "entity_id"]
 
+_DELIVERY = ("event_id", "received_at", "loaded_at")
+# What questions about entity states need of an event.
+_STATE = ("event_name", *ENTITY, "previous_status", "new_status", "occurred_at", "sequence_number", "source_service")
+
+
 # Delivery preference when an event arrives more than once: the original
 # delivery is the earliest received, then the earliest loaded (NULL first).
-def delivery_order() -> list[Column]:
+def delivery_order(columns: Sequence[str] = EVENT_COLUMNS) -> list[Column]:
     """Earliest received, then earliest loaded (NULL first); remaining ties keep the most complete
-    delivery, then the smallest values, so the choice never depends on input order."""
-    rest = [F.col(c).asc_nulls_last() for c in EVENT_COLUMNS if c not in ("event_id", "received_at", "loaded_at")]
+    delivery, then the smallest values of ``columns``, so the choice never depends on input order."""
+    rest = [F.col(c).asc_nulls_last() for c in EVENT_COLUMNS if c in columns and c not in _DELIVERY]
     return [F.col("received_at").asc_nulls_first(), F.col("loaded_at").asc_nulls_first(), *rest]
 
 # Lifecycle order within an entity or a journey: event time, then the
@@ -79,12 +85,20 @@ _RANK_ORDER = ["occurred_at", "sequence_number", "event_id"]
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its original delivery, unchanged."""
-    return first_per_key(events, ["event_id"], delivery_order())
+    return first_per_key(events, ["event_id"], delivery_order(events.columns))
 
 
-def state_events(events: DataFrame) -> DataFrame:
-    """Valid, production, lifecycle deliveries, one per event: the input of state questions."""
-    return dedup_events(prod_lifecycle_events(valid_envelope(events)))
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each event's original delivery; the scan and the shuffle leave out all others."""
+    return dedup_events(events.select(*_DELIVERY, *columns))
+
+
+def state_events(events: DataFrame, *more: str) -> DataFrame:
+    """Valid, production, lifecycle deliveries, one per event: the input of state questions.
+
+    Holds the columns that describe a change of state, and those named in ``more``.
+    """
+    return first_deliveries(prod_lifecycle_events(valid_envelope(events)), *_STATE, *more)
 
 
 def current_state(events: DataFrame) -> DataFrame:
@@ -115,13 +129,13 @@ def chain_gaps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
                        F.col("previous_status").alias("claimed_previous_status"))
 
 
-def journey_events(events: DataFrame) -> DataFrame:
-    """Deliveries that belong to a journey and have an event time, one per event."""
-    return dedup_events(events.where(F.col("correlation_id").isNotNull() & F.col("occurred_at").isNotNull()))
+def in_journey(events: DataFrame) -> DataFrame:
+    """Deliveries that belong to a journey and have an event time."""
+    return events.where(F.col("correlation_id").isNotNull() & F.col("occurred_at").isNotNull())
 
 
 def _numbered_journeys(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
-    kept = journey_events(events)
+    kept = dedup_events(in_journey(events))
     return number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", slice_width)
 
 
@@ -159,12 +173,18 @@ def promote_payload(events: DataFrame, fields: dict[str, tuple[str, str]]) -> Da
     """Add typed columns ``{name: ("$.path", "spark type")}`` read from one parse of each payload.
 
     Values of another JSON type than the target (a string for a number, say)
-    become NULL rather than being coerced.
+    become NULL rather than being coerced. Dates and timestamps are read from
+    strings, timestamps from those in ISO-8601 and UTC.
     """
     parsed = events.withColumn("_v", parse_payload("payload"))
     cols = []
     for name, (path, kind) in fields.items():
         found = json_field_type(F.col("_v"), path)
+        if kind in ("date", "timestamp"):
+            text = json_string("_v", path)
+            cols.append(F.when(text.rlike(ISO_DATE if kind == "date" else ISO_DATETIME), text.try_cast(kind))
+                        .alias(name))
+            continue
         if kind == "string":
             ok = found == "STRING"
         elif kind == "boolean":
@@ -178,10 +198,11 @@ def promote_payload(events: DataFrame, fields: dict[str, tuple[str, str]]) -> Da
 def journey_summaries(events: DataFrame) -> DataFrame:
     """One row per journey: whose it is, when it started and ended, its steps and services.
 
-    A single aggregation with map-side combine: even a very large journey is
-    reduced in every map task before its rows meet in one place.
+    One aggregation. ``steps`` names every event of the journey, so a row of the
+    result grows with its journey.
     """
-    kept = journey_events(events).withColumn("_pos", _journey_position())
+    kept = first_deliveries(in_journey(events), "subject_user_id", "correlation_id", "event_name", "occurred_at",
+                            "sequence_number", "source_service").withColumn("_pos", _journey_position())
     agg = kept.groupBy("correlation_id").agg(
         F.min_by("subject_user_id", "_pos").alias("subject_user_id"),
         F.min("occurred_at").alias("started_at"),
@@ -204,7 +225,8 @@ def funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFram
     ``min(position)`` per journey, joined to the previous step's one row per
     journey, so no journey's events are ever collected together.
     """
-    base = dedup_events(filter_environment(valid_envelope(events)).where(F.col("correlation_id").isNotNull()))
+    base = first_deliveries(in_journey(filter_environment(valid_envelope(events))),
+                            "correlation_id", "event_name", "occurred_at", "sequence_number")
     step_events = (base.where(F.col("event_name").isin(list(steps)))
                    .select("correlation_id", "event_name", _journey_position().alias("pos")))
     reached = []
@@ -228,7 +250,7 @@ def funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFram
 
 def ingestion_lag(events: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Receive and load delay per emitting service, with late and unreceived counts."""
-    first = dedup_events(events).where(F.col("occurred_at").isNotNull())
+    first = first_deliveries(events, "occurred_at", "source_service").where(F.col("occurred_at").isNotNull())
     recv = seconds_between("occurred_at", "received_at")
     load = seconds_between("received_at", "loaded_at")
     return first.groupBy("source_service").agg(
@@ -293,7 +315,7 @@ def approval_latency_by_group(events: DataFrame) -> DataFrame:
     per booking (map-side combined), joined on the booking, so no booking's
     events are gathered in one task.
     """
-    bookings = (state_events(events).where(F.col("entity_type") == "booking")
+    bookings = (state_events(events, "payload").where(F.col("entity_type") == "booking")
                 .withColumn("_pos", _journey_position()))
     requests = (bookings.where(F.col("new_status") == "requested").groupBy("entity_id")
                 .agg(F.min(F.struct(F.col("_pos").alias("pos"), F.col("occurred_at").alias("at"),
@@ -322,8 +344,9 @@ def charge_amounts(events: DataFrame) -> DataFrame:
 
 # A string amount counts only when it spells a plain decimal number.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-# Timestamps in payloads are ISO-8601 date-times.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+# Timestamps in payloads are ISO-8601 date-times in UTC.
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-]00:?00)?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -384,7 +407,8 @@ def schema_version_mix(events: DataFrame) -> DataFrame:
     Counted once per event (original delivery). The share is taken over the
     already aggregated rows, a handful per week and event type.
     """
-    first = dedup_events(events).where(F.col("event_name").isNotNull() & F.col("occurred_at").isNotNull())
+    first = (first_deliveries(events, "event_name", "occurred_at", "schema_version")
+             .where(F.col("event_name").isNotNull() & F.col("occurred_at").isNotNull()))
     counts = (first.groupBy(iso_week_start("occurred_at").alias("week"), "event_name", "schema_version")
               .agg(F.count(F.lit(1)).alias("events")))
     total = F.sum("events").over(Window.partitionBy("week", "event_name"))
@@ -394,19 +418,18 @@ def schema_version_mix(events: DataFrame) -> DataFrame:
 def top_hotels_by_clicks(events: DataFrame, top: int = 20) -> DataFrame:
     """The most clicked hotels with the bookings started on each; a distributed top-k."""
     base = dedup_events(events).where(has_envelope() & (F.col("environment") == "prod"))
-    clicks = (base.where((F.col("event_name") == "search_result_clicked") & (F.col("entity_type") == "hotel"))
-              .groupBy(F.col("entity_id").alias("hotel_id")).agg(F.count(F.lit(1)).alias("clicks")))
-    bookings = (base.where(F.col("event_name") == "booking_initialized")
-                .select(json_string(parse_payload("payload"), "$.hotel_id").alias("hotel_id"))
-                .where(F.col("hotel_id").isNotNull())
-                .groupBy("hotel_id").agg(F.count(F.lit(1)).alias("bookings")))
-    ranked = (clicks.join(bookings, "hotel_id", "left")
+    clicked = (F.col("event_name") == "search_result_clicked") & (F.col("entity_type") == "hotel")
+    booked = F.col("event_name") == "booking_initialized"
+    hotel = F.when(clicked, F.col("entity_id")).when(booked, json_string(parse_payload("payload"), "$.hotel_id"))
+    counts = (base.where(clicked | booked).select(hotel.alias("hotel_id"), clicked.alias("_clicked"))
+              .where(F.col("hotel_id").isNotNull()).groupBy("hotel_id")
+              .agg(F.count_if("_clicked").alias("clicks"), F.count_if(~F.col("_clicked")).alias("bookings")))
+    ranked = (counts.where(F.col("clicks") > 0)
               .orderBy(F.col("clicks").desc(), F.col("hotel_id").asc()).limit(top))
     # At most ``top`` rows remain, so numbering them in one partition is bounded.
     w = Window.orderBy(F.col("clicks").desc(), F.col("hotel_id").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("click_rank"), "hotel_id", "clicks",
-                         F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"),
-                         rate(F.coalesce("bookings", F.lit(0)), F.col("clicks")).alias("bookings_per_click"))
+                         "bookings", rate(F.col("bookings"), F.col("clicks")).alias("bookings_per_click"))
 
 
 def approx_daily_travelers(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -419,7 +442,8 @@ def approx_daily_travelers(events: DataFrame, relative_sd: float = 0.01) -> Data
 
 def approx_receive_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, p95 and p99 receive lag per emitting service (rank error 1/accuracy)."""
-    first = dedup_events(events).where(F.col("occurred_at").isNotNull() & F.col("received_at").isNotNull())
+    first = (first_deliveries(events, "occurred_at", "source_service")
+             .where(F.col("occurred_at").isNotNull() & F.col("received_at").isNotNull()))
     lag = seconds_between("occurred_at", "received_at")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (first.groupBy("source_service").agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
@@ -427,15 +451,46 @@ def approx_receive_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> Dat
                     F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds")))
 
 
+def _tie_walk() -> Callable[..., Column]:
+    """A function of tied events, in order of sequence number, and the status before them.
+
+    It gives the events' causal order, and whether only ``event_id`` decided some of it.
+    """
+    def walk(events, status):
+        if events is None:
+            return None
+        # Numbered events of a service wait for those before them; an event without a number waits for none.
+        waiting, only_id = {}, False
+        for e in reversed(events):
+            number = e["sequence_number"]
+            queue = waiting.setdefault((e["source_service"], e["event_id"] if number is None else None), [])
+            only_id |= bool(queue) and queue[-1]["sequence_number"] == number
+            queue.append(e)
+        order = []
+        while waiting:
+            ready = {key: queue[-1] for key, queue in waiting.items()}
+            linked = {key: e for key, e in ready.items() if e["previous_status"] == status}
+            only_id |= len(ready) > 1 and len(linked) != 1
+            key, e = min((linked or ready).items(), key=lambda item: item[1]["event_id"])
+            waiting[key].pop()
+            if not waiting[key]:
+                del waiting[key]
+            order.append(e["event_id"])
+            status = e["new_status"]
+        return order, only_id
+
+    return F.udf(walk, "done array<string>, only_id boolean", useArrow=True)
+
+
 def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Causal rank of each entity's lifecycle events.
 
     Events are ordered by time. Events sharing a timestamp are ordered by
-    sequence number when they come from one service, since only then are the
-    numbers comparable. Ties across services are walked along status links:
-    starting from the entity's status before the tie, the next event is the
-    one whose previous status is the current status. Whatever links cannot
-    decide falls back to ``event_id`` and is flagged ``ambiguous``.
+    sequence number within each service, since only there are the numbers
+    comparable. Ties across services are walked along status links: starting
+    from the entity's status before the tie, the next event is one whose
+    previous status is the current status. Whatever neither decides falls back
+    to ``event_id`` and is flagged ``ambiguous``.
 
     Only tied timestamps are grouped, so each group is a handful of events.
     """
@@ -448,34 +503,22 @@ def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame
         F.countDistinct(F.coalesce("source_service", F.lit(""))).alias("_services"))
     # Status before the tie: the new status that ends the previous group's chain
     # (the one no other event of that group continues from).
-    sink = F.filter(F.col("items"), lambda x: ~F.exists(F.col("items"),
-                                                         lambda y: y["previous_status"].eqNullSafe(x["new_status"])
-                                                         & (y["event_id"] != x["event_id"])))
-    groups = groups.withColumn("_end", F.when(F.size(sink) == 1, sink[0]["new_status"]))
+    moves = F.filter("items", lambda x: ~x["previous_status"].eqNullSafe(x["new_status"]))
+    end = F.array_except(F.transform("items", lambda x: x["new_status"]),
+                         F.transform(moves, lambda x: x["previous_status"]))
+    groups = groups.withColumn("_end", F.when(F.size(end) == 1, end[0]))
     groups = neighbour_value(groups, ENTITY, ["occurred_at"], "_end", "_before", "previous", slice_width)
     n = F.size("items")
-    init = F.struct(F.array().cast("array<string>").alias("done"), F.col("_before").alias("cur"),
-                    F.lit(False).alias("amb"))
-
-    def step(acc, _):
-        left = F.filter(F.col("items"), lambda x: ~F.array_contains(acc["done"], x["event_id"]))
-        linked = F.filter(left, lambda x: x["previous_status"].eqNullSafe(acc["cur"]))
-        by_id = F.array_sort(left, lambda a, b: F.when(a["event_id"] < b["event_id"], -1)
-                             .when(a["event_id"] > b["event_id"], 1).otherwise(0))
-        pick = F.when(F.size(linked) == 1, linked[0]).otherwise(by_id[0])
-        return F.struct(F.array_append(acc["done"], pick["event_id"]).alias("done"),
-                        pick["new_status"].alias("cur"),
-                        (acc["amb"] | (F.size(linked) != 1)).alias("amb"))
-
-    walked = F.aggregate(F.sequence(F.lit(1), n), init, step)
-    seq_order = F.transform(F.col("items"), lambda x: x["event_id"])
     single_service = F.col("_services") <= 1
+    groups = groups.withColumn("_walked", _tie_walk()(F.when(~single_service, F.col("items")), F.col("_before")))
+    seq_order = F.transform(F.col("items"), lambda x: x["event_id"])
     seqs = F.transform(F.col("items"), lambda x: x["sequence_number"])
     seq_ambiguous = (F.size(F.array_distinct(seqs)) < n) | F.exists(seqs, lambda s: s.isNull())
     ordered = groups.select(
         *ts_key,
-        F.when(single_service, seq_order).otherwise(walked["done"]).alias("_order"),
-        F.when(n == 1, F.lit(False)).when(single_service, seq_ambiguous).otherwise(walked["amb"]).alias("ambiguous"),
+        F.when(single_service, seq_order).otherwise(F.col("_walked.done")).alias("_order"),
+        F.when(n == 1, F.lit(False)).when(single_service, seq_ambiguous).otherwise(F.col("_walked.only_id"))
+        .alias("ambiguous"),
     )
     positioned = ordered.select(*ts_key, "ambiguous", F.posexplode("_order").alias("_pos", "event_id"))
     ranked = number_in_order(positioned, ENTITY, ["occurred_at", "_pos"], "causal_rank", slice_width)
@@ -484,5 +527,3 @@ def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame
     return ranked.join(detail, "event_id").select(
         *ENTITY, "causal_rank", "event_id", "event_name", "occurred_at", "source_service", "sequence_number",
         "previous_status", "new_status", "ambiguous")
-
-

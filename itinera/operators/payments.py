@@ -175,9 +175,13 @@ def flag_prior_failure_by_join(payments: DataFrame, lookback: timedelta = LOOKBA
 
 
 def build_payment_fact(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """The payment fact: one row per ``payment_key``."""
-    payments = collapse_payments(resolve_payment_key(staged))
-    return flag_prior_failure(enrich_company(payments, history)).select(*FACT_COLUMNS)
+    """The payment fact: one row per ``payment_key``.
+
+    The company is joined last: its join deals rows by reservation, and the
+    flag's window would keep that, with all of a busy reservation in one task.
+    """
+    payments = flag_prior_failure(collapse_payments(resolve_payment_key(staged)))
+    return enrich_company(payments, history).select(*FACT_COLUMNS)
 
 
 def failed_payment_recovery(fact: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:
@@ -204,9 +208,11 @@ def failed_payment_recovery(fact: DataFrame, window: timedelta = LOOKBACK) -> Da
                       F.when(is_ok, marker(0, ok_t, ok_bucket)), F.when(is_ok, marker(0, ok_t, ok_bucket - 1)))
     rows = fact.where(is_fail | is_ok).select(
         "payment_key", "reservation_id", "initiated_at", F.col("resolved_at").alias("failed_at"),
-        F.explode(F.filter(markers, lambda m: m.isNotNull())).alias("_m"))
+        F.explode(F.filter(markers, lambda m: m.isNotNull())).alias("_m")).withColumn("_bucket", F.col("_m.bucket"))
+    # The fact may come dealt by reservation alone, which would keep a busy reservation in one task.
+    rows = rows.repartition("reservation_id", "_bucket")
     ok = F.when(F.col("_m.fail") == 0, F.struct(F.col("initiated_at").alias("at"), F.col("payment_key").alias("key")))
-    w = Window.partitionBy("reservation_id", "_m.bucket").orderBy("_m.t").rangeBetween(1, span)
+    w = Window.partitionBy("reservation_id", "_bucket").orderBy("_m.t").rangeBetween(1, span)
     found = rows.withColumn("_first", F.min(ok).over(w)).where(F.col("_m.fail") == 1)
     usable = F.col("reservation_id").isNotNull() & F.col("failed_at").isNotNull()
     first = F.when(usable, F.col("_first"))

@@ -117,7 +117,7 @@ def _type_matches(value: Column, declared: Column) -> Column:
     text = F.try_variant_get(value, "$", "string")
     as_double = F.try_variant_get(value, "$", "double")
     is_number = kind.rlike(_NUMBER_TYPES)
-    whole = kind.rlike(_INTEGER_TYPES) | (is_number & (F.floor(as_double) == as_double))
+    whole = kind.rlike(_INTEGER_TYPES) | (is_number & (as_double % F.lit(1.0) == 0))
     return (F.when(declared == "string", kind == "STRING")
             .when(declared == "integer", whole)
             .when(declared == "decimal", is_number)

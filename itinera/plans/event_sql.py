@@ -6,17 +6,26 @@ and compare the results as multisets.
 
 _REQUIRED = ("event_id IS NOT NULL AND event_domain IS NOT NULL AND event_name IS NOT NULL "
              "AND entity_type IS NOT NULL AND entity_id IS NOT NULL AND occurred_at IS NOT NULL")
-_TIEBREAK = ", ".join(f"{c} ASC NULLS LAST" for c in (
+
+
+def first_delivery(*columns: str) -> str:
+    """Keep each event's first delivery; among equal ones, the one with the smallest ``columns``."""
+    ties = ", ".join(f"{c} ASC NULLS LAST" for c in columns)
+    return ("QUALIFY row_number() OVER (PARTITION BY event_id "
+            f"ORDER BY received_at ASC NULLS FIRST, loaded_at ASC NULLS FIRST, {ties}) = 1")
+
+
+_FIRST_DELIVERY = first_delivery(
     "event_domain", "event_name", "entity_type", "entity_id", "subject_user_id", "correlation_id", "actor_type",
     "actor_id", "previous_status", "new_status", "occurred_at", "sequence_number", "source_service", "environment",
-    "schema_version", "payload"))
-_FIRST_DELIVERY = ("QUALIFY row_number() OVER (PARTITION BY event_id "
-                   f"ORDER BY received_at ASC NULLS FIRST, loaded_at ASC NULLS FIRST, {_TIEBREAK}) = 1")
+    "schema_version", "payload")
+_FIRST_STATE = first_delivery("event_name", "entity_type", "entity_id", "previous_status", "new_status", "occurred_at",
+                              "sequence_number", "source_service", "payload")
 _EVENT_ORDER = "occurred_at ASC, sequence_number ASC NULLS FIRST, event_id ASC"
 
 DEDUPED = f"deduped AS (SELECT * FROM bi_events {_FIRST_DELIVERY})"
 STATE_EVENTS = (f"state_events AS (SELECT * FROM bi_events WHERE {_REQUIRED} AND environment = 'prod' "
-                f"AND new_status IS NOT NULL {_FIRST_DELIVERY})")
+                f"AND new_status IS NOT NULL {_FIRST_STATE})")
 CURRENT_STATE = (f"current_state AS (SELECT entity_type, entity_id, new_status AS current_status, "
                  f"occurred_at AS status_since FROM state_events QUALIFY row_number() OVER ("
                  f"PARTITION BY entity_type, entity_id ORDER BY occurred_at DESC, sequence_number DESC NULLS LAST, "
@@ -72,7 +81,10 @@ FROM journey_events
 """
 
 JOURNEY_SUMMARIES = f"""
-WITH {JOURNEY_EVENTS},
+WITH journey_events AS (
+  SELECT * FROM bi_events WHERE correlation_id IS NOT NULL AND occurred_at IS NOT NULL
+  {first_delivery('event_name', 'subject_user_id', 'correlation_id', 'occurred_at', 'sequence_number',
+                  'source_service')}),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY correlation_id ORDER BY {_EVENT_ORDER}) AS step_no
   FROM journey_events)
@@ -92,7 +104,8 @@ GROUP BY correlation_id
 BOOKING_FUNNEL = f"""
 WITH base AS (
   SELECT * FROM bi_events
-  WHERE {_REQUIRED} AND correlation_id IS NOT NULL AND environment = 'prod' {_FIRST_DELIVERY}),
+  WHERE {_REQUIRED} AND correlation_id IS NOT NULL AND environment = 'prod'
+  {first_delivery('event_name', 'correlation_id', 'occurred_at', 'sequence_number')}),
 ordered AS (
   SELECT correlation_id, event_name,
          row_number() OVER (PARTITION BY correlation_id ORDER BY {_EVENT_ORDER}) AS pos
@@ -114,7 +127,7 @@ UNION ALL SELECT 4, 'payment_charged', c4, CASE WHEN c3 > 0 THEN c4 / c3 END FRO
 """
 
 INGESTION_LAG = f"""
-WITH {DEDUPED},
+WITH deduped AS (SELECT * FROM bi_events {first_delivery('occurred_at', 'source_service')}),
 lags AS (
   SELECT source_service, received_at,
          {seconds('occurred_at', 'received_at')} AS r,
@@ -144,6 +157,7 @@ FROM bi_events WHERE event_name = 'payment_charged'
 """
 
 _PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
+_UTC_DATETIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-]00:?00)?"
 _ISO_DATETIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
 
 PROMOTE_PAYMENT_FIELDS = f"""
@@ -159,7 +173,7 @@ SELECT event_id, event_name, occurred_at, schema_version,
        {json_text('$.payment_policy')} AS payment_policy,
        {json_text('$.provider')} AS provider,
        {json_text('$.currency')} AS currency,
-       CASE WHEN regexp_full_match({json_text('$.booking_created_at')}, '{_ISO_DATETIME}')
+       CASE WHEN regexp_full_match({json_text('$.booking_created_at')}, '{_UTC_DATETIME}')
             THEN try_cast({json_text('$.booking_created_at')} AS TIMESTAMPTZ) END AS booking_created_at
 FROM bi_events WHERE event_domain = 'payment'
 """
@@ -352,7 +366,7 @@ GROUP BY ALL
 """
 
 SCHEMA_VERSION_MIX = f"""
-WITH {DEDUPED},
+WITH deduped AS (SELECT * FROM bi_events {first_delivery('event_name', 'occurred_at', 'schema_version')}),
 counts AS (
   SELECT CAST(date_trunc('week', timezone('UTC', occurred_at)) AS DATE) AS week, event_name, schema_version,
          count(*)::BIGINT AS events

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itinera.schemas import TABLE_SCHEMAS
@@ -45,7 +46,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Timestamps are ISO-8601; NaN is read as the double NaN; an empty field
     is NULL and a quoted empty field stays the empty string.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("multiLine", True)
@@ -55,3 +56,6 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
             .option("enforceSchema", False)
             .csv(path))
+    # Only columns that a query needs are parsed. This condition, true for every row, needs all of them, so that
+    # a malformed field also fails a count or a selection of other columns.
+    return rows.where(F.xxhash64(*rows.columns) >= F.lit(-(1 << 63)))

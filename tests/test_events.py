@@ -148,6 +148,78 @@ def test_causal_order_flags_unresolved_ties(spark):
     assert [r.event_id for r in out] == ["y1", "y2"] and all(r.ambiguous for r in out)
 
 
+def test_causal_order_keeps_a_services_sequence_and_takes_linked_events_first(spark):
+    def tied(event_id, before, after, service, number):
+        return event(event_id, previous_status=before, new_status=after, occurred_at=at(1), source_service=service,
+                     sequence_number=number)
+
+    first = event("s0", new_status="requested", occurred_at=at(0))
+    linked = [first, tied("a1", "unknown", "cancelled", "a", 1), tied("b1", "requested", "approved", "b", 1),
+              tied("c1", "requested", "approved", "c", 1)]
+    out = ev.causal_order(events_df(spark, linked)).orderBy("causal_rank").collect()
+    # b1 is linked to "requested"; nothing is linked to "approved", so ids decide the rest.
+    assert [r.event_id for r in out] == ["s0", "b1", "a1", "c1"]
+    assert [r.ambiguous for r in out] == [False, True, True, True]
+    # The link from "requested" would take a1 first, but its service numbered it after a2.
+    numbered = [first, tied("a1", "requested", "approved", "a", 2), tied("a2", "requested", "requested", "a", 1),
+                tied("b1", "approved", "completed", "b", 9)]
+    out = ev.causal_order(events_df(spark, numbered)).orderBy("causal_rank").collect()
+    assert [(r.event_id, r.ambiguous) for r in out] == [("s0", False), ("a2", False), ("a1", False), ("b1", False)]
+
+
+def test_top_hotels_count_clicks_and_bookings(spark):
+    def click(event_id, hotel):
+        return event(event_id, event_name="search_result_clicked", entity_type="hotel", entity_id=hotel)
+
+    def start(event_id, payload):
+        return event(event_id, event_name="booking_initialized", payload=payload)
+
+    rows = [click("c1", "h2"), click("c2", "h2"), click("c2", "h2"), click("c3", "h1"), click("c4", "h3"),
+            start("b1", '{"hotel_id": "h2"}'), start("b2", '{"hotel_id": "never clicked"}'), start("b3", "no json")]
+    out = ev.top_hotels_by_clicks(events_df(spark, rows), top=2).orderBy("click_rank").collect()
+    assert [tuple(r) for r in out] == [(1, "h2", 2, 1, 0.5), (2, "h1", 1, 0, 0.0)]
+
+
+def test_charges_link_to_the_start_of_their_booking(spark):
+    def charge(event_id, reservation, hours):
+        return event(event_id, event_name="payment_charged", entity_type="payment", entity_id=f"pay_{event_id}",
+                     payload=f'{{"reservation_id": "{reservation}"}}', occurred_at=at(hours))
+
+    rows = [event("s1", entity_id="b1", occurred_at=at(2)), event("s2", entity_id="b1", occurred_at=at(1)),
+            charge("p1", "b1", 4), charge("p2", "unknown", 4)]
+    out = {r.event_id: (r.booking_started_at, r.delay_hours)
+           for r in ev.link_charges_to_bookings(events_df(spark, rows)).collect()}
+    assert out == {"p1": (at(1), 3.0), "p2": (None, None)}
+
+
+def test_approval_latency_and_ingestion_lag(spark):
+    rows = [event("r1", new_status="requested", payload='{"approver_group": "g"}'),
+            event("r2", new_status="approved", occurred_at=at(2), received_at=at(4), loaded_at=at(5)),
+            event("r3", new_status="approved", occurred_at=at(3), received_at=None)]
+    df = events_df(spark, rows)
+    assert [tuple(r) for r in ev.approval_latency_by_group(df).collect()] == [("g", 1, 7200.0, 7200.0)]
+    assert [tuple(r) for r in ev.ingestion_lag(df).collect()] == [
+        ("booking-svc", 3, 3600.0, 7200.0, 1800.0, 3600.0, 1, 1)]
+
+
+def test_destination_search_demand(spark):
+    def search(event_id, user, **fields):
+        return event(event_id, event_name="search_performed", subject_user_id=user, payload='{"destination": "Rome"}',
+                     **fields)
+
+    rows = [search("d1", "u1"), search("d2", "u1"), search("d3", "u2"), search("d4", "u3", environment="staging")]
+    out = ev.destination_search_demand(events_df(spark, rows)).collect()
+    assert [(r.destination, r.searches, r.travelers) for r in out] == [("Rome", 3, 2)]
+
+
+def test_promote_payload_reads_dates_and_times(spark):
+    rows = [event("t1", payload='{"at": "2026-04-02T10:15:00Z", "day": "2026-04-02"}'),
+            event("t2", payload='{"at": "2026-04-02T10:15:00+05:00", "day": 20260402}')]
+    typed = ev.promote_payload(events_df(spark, rows), {"at": ("$.at", "timestamp"), "day": ("$.day", "date")})
+    out = {r.event_id: (str(r["at"]), str(r.day)) for r in typed.collect()}
+    assert out == {"t1": ("2026-04-02 10:15:00", "2026-04-02"), "t2": ("None", "None")}
+
+
 def test_promote_payment_fields_types(spark):
     rows = [
         event("m1", event_domain="payment", payload='{"amount_usd": "870.00", "reservation_id": "bkg_9", '

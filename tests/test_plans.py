@@ -52,3 +52,20 @@ def test_fact_scans_each_feed_once(spark, data_root):
     text = plan_text(payment_jobs.payment_fact(spark, f"{data_root}/sf0.001"))
     assert text.count("raw_payments.parquet") == 1
     assert text.count("raw_reservations.parquet") == 1
+
+
+def test_questions_without_payload_fields_do_not_read_payloads(spark, data_root):
+    for job in (event_jobs.event_current_state, event_jobs.event_chain_gaps, event_jobs.ingestion_lag,
+                event_jobs.booking_funnel, event_jobs.illegal_transitions):
+        assert "payload" not in plan_text(job(spark, f"{data_root}/sf0.001")), job.__name__
+
+
+def test_lookbacks_split_a_reservation_by_day(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = plan_text(payment_jobs.payment_fact(spark, f"{data_root}/sf0.001"))
+        recovery = plan_text(payment_jobs.failed_payment_recovery(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for text in (fact, recovery):
+        assert re.search(r"Exchange hashpartitioning\(reservation_id#\d+, _\w+#\d+", text)

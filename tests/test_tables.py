@@ -129,8 +129,10 @@ def test_typed_csv_round_trip_and_failfast(spark, scratch):
     with open(f"{scratch}/bad.csv", "w") as fh:
         fh.write("id,payment_id,reservation_id,action,status,amount_usd,payment_method,payment_policy,created_at,"
                  "updated_at\npy_1,,bkg_1,initiation,pending,twelve,credit_card,pay_now,,\n")
-    with pytest.raises(Exception):
-        read_typed_csv(spark, f"{scratch}/bad.csv", RAW_PAYMENTS).collect()
+    bad = read_typed_csv(spark, f"{scratch}/bad.csv", RAW_PAYMENTS)
+    for read in (bad.collect, bad.count, bad.select("id").collect):
+        with pytest.raises(Exception, match="MALFORMED"):
+            read()
 
 
 def test_export_keeps_every_row(spark, scratch, data_root):
