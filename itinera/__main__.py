@@ -32,7 +32,7 @@ def available_jobs() -> dict:
     return jobs
 
 
-def tests_failed(spark, result) -> bool:
+def has_failed_tests(spark, result) -> bool:
     """Whether a test report that the job returned, or published during a build, holds an error."""
     if "outcome" in result.columns:
         report = result
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         result = spark.read.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    return int(tests_failed(spark, result))
+    return int(has_failed_tests(spark, result))
 
 
 if __name__ == "__main__":

@@ -155,25 +155,6 @@ def flag_prior_failure(payments: DataFrame, lookback: timedelta = LOOKBACK,
     return counted.withColumn(flag, F.coalesce(hit, F.lit(False))).select(*cols, flag)
 
 
-def flag_prior_failure_by_join(payments: DataFrame, lookback: timedelta = LOOKBACK,
-                               flag: str = "had_failed_attempt_prior_24h") -> DataFrame:
-    """The same flag as a semi-join on the reservation with a time condition.
-
-    Exact and simple; its cost grows with the square of a reservation's
-    payment count, so ``flag_prior_failure`` is the default.
-    """
-    payments = payments.drop(flag)
-    span = int(lookback.total_seconds() * 1_000_000)
-    failed = payments.where((F.col("final_status") == "failed") & F.col("resolved_at").isNotNull()).select(
-        F.col("reservation_id").alias("_f_res"), F.col("payment_key").alias("_f_key"),
-        epoch_micros("resolved_at").alias("_f_t"))
-    me = payments.select("payment_key", "reservation_id", epoch_micros("initiated_at").alias("_t"))
-    cond = ((me["reservation_id"] == failed["_f_res"]) & (me["payment_key"] != failed["_f_key"])
-            & (failed["_f_t"] >= me["_t"] - span) & (failed["_f_t"] < me["_t"]))
-    hits = me.join(failed, cond, "left_semi").select("payment_key", F.lit(True).alias(flag))
-    return payments.join(hits, "payment_key", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def build_payment_fact(staged: DataFrame, history: DataFrame) -> DataFrame:
     """The payment fact: one row per ``payment_key``.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itinera.__main__ import available_jobs, main
+from itinera.__main__ import available_jobs, main, has_failed_tests
+from itinera.plans.warehouse_jobs import build_and_test
+from tests.rows import night, nights_df, payment, payments_df
 
 
 def test_lists_jobs(capsys):
@@ -15,3 +17,18 @@ def test_lists_jobs(capsys):
 def test_runs_a_job_to_parquet(spark, data_root, scratch):
     assert main(["check_snapshot_grain", f"{data_root}/sf0.001", "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").columns == ["reservation_id", "snapshot_date", "row_count"]
+
+
+def test_exit_code_tells_of_failed_data_tests(spark):
+    report = "test_name string, violations long, severity string, outcome string"
+    warned = spark.createDataFrame([("a", 1, "warn", "warn"), ("b", 0, "error", "pass")], report)
+    failed = spark.createDataFrame([("a", 1, "error", "error")], report)
+    assert not has_failed_tests(spark, warned) and has_failed_tests(spark, failed)
+
+
+def test_a_build_publishes_its_outcome(spark, scratch):
+    nights = nights_df(spark, [night("bkg_1", 0, "approved")])
+    for amount, fails in ((5.0, False), (-5.0, True)):
+        run = build_and_test(spark, payments_df(spark, [payment("p1", amount_usd=amount)]), nights,
+                             f"{scratch}/{fails}")
+        assert run.failed == fails == has_failed_tests(spark, nights)

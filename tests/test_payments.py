@@ -76,13 +76,12 @@ def test_flag_boundaries(spark):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["failed", "succeeded", "pending"]),
                           st.integers(0, 120), st.integers(-3, 30)), min_size=1, max_size=40))
-def test_flag_forms_agree_with_brute_force(spark, items):
+def test_flag_agrees_with_brute_force(spark, items):
     rows = [fact_row(f"k{i}", None if r == 0 else f"r{r}", s, T0 + dt.timedelta(hours=h),
                      T0 + dt.timedelta(hours=h + d)) for i, (r, s, h, d) in enumerate(items)]
     df = _fact_rows(spark, rows)
-    window_form = {r.payment_key: r.had_failed_attempt_prior_24h for r in pm.flag_prior_failure(df).collect()}
-    join_form = {r.payment_key: r.had_failed_attempt_prior_24h for r in pm.flag_prior_failure_by_join(df).collect()}
-    assert window_form == join_form == brute_force_flags(rows)
+    flags = {r.payment_key: r.had_failed_attempt_prior_24h for r in pm.flag_prior_failure(df).collect()}
+    assert flags == brute_force_flags(rows)
 
 
 def test_flag_on_a_hot_reservation(spark):
