@@ -37,18 +37,21 @@ FIRST_TREES = 2
 # A pair is a candidate when its estimated similarity is no lower than the threshold by more than this,
 # four standard deviations of the estimate; it counts as sure when higher by half as much.
 MARGIN = 0.2
+# Size of the filter of candidate documents that every task holds: 8 MB. Its bits are stored in maps of 2^15.
+FILTER_BITS = 1 << 26
+MAP_BITS = 1 << 15
 
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, (2, HASHES), dtype=np.uint64)
 _SEEDS[1] |= np.uint64(1)
 
 
-def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
-    """Two bytes of each of the ``HASHES`` minima over a non-empty set."""
+def minimum_hashes(shingles: np.ndarray) -> bytes:
+    """A byte of each of the ``HASHES`` minima over a non-empty set, then a second byte of each."""
     least = np.full(HASHES, np.iinfo(np.uint64).max)
     for k in range(0, len(shingles), 4096):
         part = shingles[k:k + 4096, None]
         np.minimum(least, ((part ^ _SEEDS[0]) * _SEEDS[1]).min(axis=0), out=least)
-    return mix(least).astype("<u2")
+    return mix(least).astype("<u2").view(np.uint8).reshape(HASHES, 2).T.tobytes()
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -62,7 +65,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = hasher.shingles(text, width)
                 key = hashlib.blake2b(found, digest_size=16).digest() if len(found) else None
-                rows.append((doc_id, len(found), key, minimum_hashes(found).tobytes() if len(found) else None))
+                rows.append((doc_id, len(found), key, minimum_hashes(found) if len(found) else None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "hashes"])
 
     return (docs.select("doc_id", "text")
@@ -73,7 +76,7 @@ def _tree_key(tree: int) -> Column:
     """The hashes a tree sorts by; the leading ones of the trees differ."""
     order = [(MIN_DEPTH * tree + k) % HASHES for k in range(MIN_DEPTH)]
     order += [(MIN_DEPTH * TREES + 5 * tree + k) % HASHES for k in range(DEPTH - MIN_DEPTH)]
-    return F.concat(*[F.substring("hashes", 2 * p + 1, 2) for p in order])
+    return F.concat(*[F.substring("hashes", p + 1, 1) for k in order for p in (k, HASHES + k)])
 
 
 def _regions(keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -122,7 +125,9 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     """
     kind = signatures.schema["doc_id"].dataType.simpleString()
     trees = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), _tree_key(t).alias("key")) for t in range(TREES)]))
-    rows = signatures.select("doc_id", "hashes", trees.alias("t")).select("t.tree", "t.key", "doc_id", "hashes")
+    # One byte of each hash is enough to estimate a similarity.
+    rows = (signatures.select("doc_id", F.substring("hashes", 1, HASHES).alias("sketch"), trees.alias("t"))
+            .select("t.tree", "t.key", "doc_id", "sketch"))
     n = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartitionByRange(n, "tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
 
@@ -134,13 +139,29 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
             found = []
             for tree, part in batch.groupby("tree"):
                 keys = np.frombuffer(b"".join(part["key"]), ">u2").reshape(-1, DEPTH)
-                sketches = np.frombuffer(b"".join(part["hashes"]), "<u2").reshape(-1, HASHES).astype(np.uint8)
+                sketches = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, HASHES)
                 found += [(tree, *pair) for pair in _pairs(part["doc_id"].to_numpy(), keys, sketches, threshold)]
             yield pd.DataFrame(found, columns=["tree", "a", "b"])
 
     return rows.mapInPandas(compare, f"tree int, a {kind}, b {kind}")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents whose distinct ids are listed in ``ids``.
+
+    A bit map of hashed ids drops most other documents before the join, so that
+    their texts are not shuffled. Its size is fixed; with very many ids it lets
+    more documents through, which the join then drops.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    number, place = F.floor(bit / MAP_BITS).alias("map"), bit % MAP_BITS
+    maps = ids.groupBy(number).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = (docs.select("doc_id", "text", number).join(F.broadcast(maps), "map")
+              .where(F.getbit(byte, (place % 8).cast("int")) == 1).select("doc_id", "text"))
+    return likely.join(ids, "doc_id")  # a semi-join would be moved below the filter
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a Jaccard similarity of at least ``percent`` hundredths."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -175,7 +196,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .agg(F.min("tree").alias("tree")), "candidates")
     involved = found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()
-    bodies = staged(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "candidate-texts")
+    bodies = staged(texts_of(docs, involved), "candidate-texts")
 
     first = staged(confirmed(found.where(F.col("tree") < FIRST_TREES), bodies, width, percent), "links")
     known = connected_components(first, "a", "b")
