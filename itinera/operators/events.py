@@ -119,14 +119,35 @@ def stuck_entities(events: DataFrame, entity_type: str, statuses: tuple[str, ...
             .where(F.col("hours_waiting") > max_age.total_seconds() / 3600.0))
 
 
+def _chained(events: DataFrame, slice_width: int) -> DataFrame:
+    """State events with the new status of the entity's prior event as ``expected_previous_status``."""
+    return neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "new_status",
+                           "expected_previous_status", "previous", slice_width)
+
+
+def _breaks_chain() -> Column:
+    expected = F.col("expected_previous_status")
+    return expected.isNotNull() & ~F.col("previous_status").eqNullSafe(expected)
+
+
 def chain_gaps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Events whose claimed previous status is not the new status of the entity's prior event."""
-    e = neighbour_value(state_events(events), ENTITY, _RANK_ORDER, "new_status",
-                        "expected_previous_status", "previous", slice_width)
-    gaps = e.where(F.col("expected_previous_status").isNotNull()
-                   & ~F.col("previous_status").eqNullSafe(F.col("expected_previous_status")))
-    return gaps.select(*ENTITY, "event_id", "event_name", "occurred_at", "expected_previous_status",
-                       F.col("previous_status").alias("claimed_previous_status"))
+    return _chained(events, slice_width).where(_breaks_chain()).select(
+        *ENTITY, "event_id", "event_name", "occurred_at", "expected_previous_status",
+        F.col("previous_status").alias("claimed_previous_status"))
+
+
+def state_and_gaps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
+    """Each entity's latest status, its number of state events, and how many of them break its status chain.
+
+    An entity's first event in ``events`` is never a gap.
+    """
+    return (_chained(events, slice_width).groupBy(*ENTITY)
+            .agg(F.max_by("new_status", F.struct(*_RANK_ORDER)).alias("current_status"),
+                 F.max("occurred_at").alias("status_since"),
+                 F.count(F.lit(1)).alias("transitions"),
+                 F.count_if(_breaks_chain()).alias("gaps"),
+                 F.min(F.when(_breaks_chain(), F.col("occurred_at"))).alias("first_gap_at")))
 
 
 def in_journey(events: DataFrame) -> DataFrame:

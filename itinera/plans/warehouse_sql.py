@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the publishing jobs and the test reports."""
 
-from itinera.plans.event_sql import utc_date
+from itinera.plans.event_sql import STATE_EVENTS, utc_date
 from itinera.plans.payment_sql import FACT, HISTORY, STAGED
 
 _REQUIRED = ("event_id IS NOT NULL AND event_domain IS NOT NULL AND event_name IS NOT NULL "
@@ -13,6 +13,21 @@ SELECT *, {utc_date('occurred_at')} AS event_date FROM bi_events
 WHERE occurred_at IS NOT NULL AND {utc_date('occurred_at')} BETWEEN DATE '2026-04-01' AND DATE '2026-04-07'
 """
 
+RANGE_STATE_AND_GAPS = f"""
+WITH april AS (SELECT * FROM bi_events
+               WHERE {utc_date('occurred_at')} BETWEEN DATE '2026-04-01' AND DATE '2026-04-30'),
+{STATE_EVENTS.replace('FROM bi_events', 'FROM april')},
+placed AS (
+  SELECT *, lag(new_status) OVER entity AS expected, lead(event_id) OVER entity IS NULL AS is_last
+  FROM state_events
+  WINDOW entity AS (PARTITION BY entity_type, entity_id ORDER BY occurred_at, sequence_number NULLS FIRST, event_id)),
+judged AS (SELECT *, expected IS NOT NULL AND previous_status IS DISTINCT FROM expected AS is_gap FROM placed)
+SELECT entity_type, entity_id, max(new_status) FILTER (is_last) AS current_status, max(occurred_at) AS status_since,
+       count(*)::BIGINT AS transitions, (count(*) FILTER (is_gap))::BIGINT AS gaps,
+       min(occurred_at) FILTER (is_gap) AS first_gap_at
+FROM judged GROUP BY entity_type, entity_id
+"""
+
 EXPORT_RAW_LAYER = f"""
 SELECT 'bi_events' AS table_name, {utc_date('occurred_at')} AS partition_date, count(*)::BIGINT AS row_count
 FROM bi_events GROUP BY 2
@@ -112,6 +127,7 @@ RUN_DATA_TESTS = (f"WITH {FACT} " + _report(
 BY_QUERY = {
     "ingest_event_deliveries": INGEST_EVENT_DELIVERIES,
     "scan_event_range": SCAN_EVENT_RANGE,
+    "range_state_and_gaps": RANGE_STATE_AND_GAPS,
     "export_raw_layer": EXPORT_RAW_LAYER,
     "source_test_report": SOURCE_TEST_REPORT,
     "staging_test_report": STAGING_TEST_REPORT,

@@ -63,6 +63,18 @@ def test_chain_gaps(spark):
         ("b3", "approved", None), ("b4", "completed", "Completed")}
 
 
+def test_state_and_gaps(spark):
+    rows = [
+        event("b1", previous_status="lost", new_status="requested", occurred_at=at(0)),
+        event("b2", previous_status="requested", new_status="approved", occurred_at=at(1)),
+        event("b3", previous_status=None, new_status="completed", occurred_at=at(2), sequence_number=1),
+        event("b4", previous_status="approved", new_status="cancelled", occurred_at=at(2), sequence_number=None),
+    ]
+    (r,) = ev.state_and_gaps(events_df(spark, rows)).collect()
+    assert (r.current_status, r.transitions, r.gaps) == ("completed", 4, 1)
+    assert r.first_gap_at == r.status_since
+
+
 def test_journey_steps_and_summary(spark):
     rows = [
         event("j3", correlation_id="c1", occurred_at=at(2), event_name="payment_charged", source_service="payment-svc",
