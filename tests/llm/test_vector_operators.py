@@ -31,6 +31,16 @@ def test_links_match_brute_force(spark):
                    **{i: (int(linked[k].sum()), int(component[k])) for k, i in enumerate(ids)}}
 
 
+def test_links_between_groups_of_copies_are_found(spark):
+    across = [0.96, (1 - 0.96 ** 2) ** 0.5]
+    exact = [(k, [1.0, 0.0, 0.0, 0.0] if k % 2 else [*across, 0.0, 0.0]) for k in range(16)]
+    near = [(k, [0.0, 0.0, 1.0, k / 1e5] if k % 2 else [0.0, 0.0, across[0], across[1] + k / 1e5])
+            for k in range(20, 44)]
+    got = link_vectors(spark.createDataFrame([*exact, *near], "id long, vector array<double>")).collect()
+    assert {(r.id, r.n_links, r.component_id) for r in got} == {
+        *((k, 15, 0) for k in range(16)), *((k, 23, 20) for k in range(20, 44))}
+
+
 def test_top_products_match_brute_force(spark):
     rows, df = vectors(spark)
     whole = df.where(usable("vector")).selectExpr("id", "transform(vector, x -> double(floor(8 * x))) AS vector")
