@@ -114,23 +114,25 @@ def _refined(graph: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _audit(members: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors, among all others, that lie within one component."""
+    """Share of a vector's links with others that lie within its component, averaged over some vectors with links."""
     share = AUDITED / max(members.count(), 1)
     picked = members.where(unit_hash("id", seed=21) < share).toPandas()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            links = held = 0
             for width, part in batch.groupby(batch["unit"].map(len)):
                 some = picked[picked["unit"].map(len) == width]
                 if len(some):
                     linked = _matrix(some["unit"]) @ _matrix(part["unit"]).T >= threshold
+                    linked &= some["id"].to_numpy()[:, None] != part["id"].to_numpy()[None]
                     same = some["component"].to_numpy()[:, None] == part["component"].to_numpy()[None]
-                    links, held = links + int(linked.sum()), held + int((linked & same).sum())
-            yield pd.DataFrame({"links": [links], "held": [held]})
+                    yield pd.DataFrame({"id": some["id"], "links": linked.sum(axis=1),
+                                        "held": (linked & same).sum(axis=1)})
 
-    sums = members.mapInPandas(compare, "links long, held long").agg(F.sum("links"), F.sum("held")).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+    sums = members.mapInPandas(compare, "id long, links long, held long").groupBy("id").agg(
+        F.sum("links").alias("links"), F.sum("held").alias("held"))
+    recall = sums.where("links > 0").agg(F.avg(F.col("held") / F.col("links"))).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def _counts(members: DataFrame, threshold: float) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from itinera.llm.topk import top_products, usable
-from itinera.llm.vector_links import link_vectors
+from itinera.llm.vector_links import RECALL, _audit, link_vectors
 
 
 def vectors(spark):
@@ -41,6 +41,14 @@ def test_links_between_groups_of_copies_are_found(spark):
         *((k, 15, 0) for k in range(16)), *((k, 23, 20) for k in range(20, 44))}
 
 
+def test_audit_sees_missing_links_beside_a_large_group(spark):
+    turns = [(300 + k, 300 + k, np.pi * (k // 2 + 1) / 30) for k in range(40)]  # 20 pairs, each vector left alone
+    rows = [(k, 0, 0.0) for k in range(300)] + turns
+    members = spark.createDataFrame([(i, c, np.array([np.cos(x), np.sin(x)]).tobytes()) for i, c, x in rows],
+                                    "id long, component long, unit binary")
+    assert _audit(members, 0.9999) < RECALL
+
+
 def test_top_products_match_brute_force(spark):
     rows, df = vectors(spark)
     whole = df.where(usable("vector")).selectExpr("id", "transform(vector, x -> double(floor(8 * x))) AS vector")
