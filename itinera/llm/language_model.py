@@ -5,8 +5,9 @@ words and classes before it: the last word, the last two, and the one before the
 last alone (a skip feature), each hashed to a row of weights. Within its class, a
 word has its smoothed relative frequency in the whole training corpus. Classes
 follow from spelling, so unknown words have one too; one more class stands for
-repeating the last word. The weights are trained by gradient steps whose sums
-Spark collects from all tasks.
+repeating the last word. Classes and weights start from a sample; then all
+training texts are read whole, once for the classes and once, in large batches,
+for gradient steps whose sums Spark collects from all tasks.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ ENDINGS = 4
 REPEATED = GROUPS * ENDINGS
 CLASSES = REPEATED + 1
 ROWS = 1 << 14
-# Training documents for the classes and weights; word counts come from all of them.
-TRAINING_TEXTS = 3000
+# Training documents that give classes and weights to start from, and gradient steps over them.
+STARTING_TEXTS = 3000
 STEPS = 12
+# Batches that all training documents are then dealt into, for one step each.
+BATCHES = 12
+# Tasks whose sums, 2 MB each, are collected together.
+SUMS = 96
 RATE = 1.0
 # Documents in a block that is scored together, and bytes of text worked on at a time.
 BLOCK_DOCS = 3000
@@ -100,6 +105,10 @@ def class_log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def _log_spelling(centres: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return np.log((centres + 50 * prior) / (centres.sum(axis=1, keepdims=True) + 50) / prior)
+
+
 def spelling_groups(texts: list[bytes]) -> np.ndarray:
     """Log-probabilities of byte pairs in ``GROUPS`` groups of texts, found by k-means with likelihoods."""
     counts = np.zeros((max(len(texts), GROUPS), 1 << 16), np.float32)
@@ -114,17 +123,38 @@ def spelling_groups(texts: list[bytes]) -> np.ndarray:
         chosen.append(int(np.argmin(np.max(fit, axis=0) / np.maximum(counts.sum(axis=1), 200))))
     centres = counts[chosen]
     for _ in range(8):
-        spelling = np.log((centres + 50 * prior) / (centres.sum(axis=1, keepdims=True) + 50) / prior)
+        spelling = _log_spelling(centres, prior)
         group = (counts @ spelling.T).argmax(axis=1)
         centres = np.array([counts[group == g].sum(axis=0) for g in range(GROUPS)])
     return spelling.T.astype(np.float32).copy()
 
 
-def train_weights(sample: DataFrame, spelling: np.ndarray) -> np.ndarray:
-    """Full-gradient steps with a step size for each weight; every task returns the sum over its texts."""
+def regrouped(texts: DataFrame, spelling: np.ndarray) -> np.ndarray:
+    """The spelling of each group, from all texts that fit it best."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centres = np.zeros((GROUPS, 1 << 16))
+        for batch in batches:
+            for text in batch["text"]:
+                codes = np.frombuffer(b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
+                pairs = np.bincount(codes[:-1].astype(np.int64) << 8 | codes[1:], minlength=1 << 16)
+                centres[(pairs.astype(np.float32) @ spelling).argmax()] += pairs
+        yield pd.DataFrame({"centres": [centres.astype(np.float32).tobytes()]})
+
+    parts = texts.coalesce(SUMS).mapInPandas(count, "centres binary").collect()
+    centres = sum((np.frombuffer(p[0], np.float32).astype(float) for p in parts), np.zeros(GROUPS << 16))
+    centres = centres.reshape(GROUPS, -1)
+    everywhere = centres.sum(axis=0) + 0.01
+    return _log_spelling(centres, everywhere / everywhere.sum()).T.astype(np.float32).copy()
+
+
+def train_weights(steps: list[DataFrame], spelling: np.ndarray) -> np.ndarray:
+    """A gradient step over each of the tables of texts, with a step size for each weight.
+
+    Every task returns the sum over its texts.
+    """
     weights = np.zeros((ROWS, CLASSES), np.float32)
     squares = np.full_like(weights, 1e-8)
-    for _ in range(STEPS):
+    for texts in steps:
         def gradient(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
             reader, total, n = Reader(spelling), np.zeros(ROWS * CLASSES), 0
             for batch in batches:
@@ -138,9 +168,10 @@ def train_weights(sample: DataFrame, spelling: np.ndarray) -> np.ndarray:
                             total[k * ROWS:(k + 1) * ROWS] += np.bincount(r, error[:, k], ROWS)
             yield pd.DataFrame({"n": [n], "total": [total.astype(np.float32).tobytes()]})
 
-        parts = sample.mapInPandas(gradient, "n long, total binary").collect()
+        parts = texts.coalesce(SUMS).mapInPandas(gradient, "n long, total binary").collect()
         n = max(sum(p["n"] for p in parts), 1)
-        slope = sum(np.frombuffer(p["total"], np.float32) for p in parts).reshape(CLASSES, ROWS).T / n
+        slope = sum((np.frombuffer(p["total"], np.float32) for p in parts), np.zeros(ROWS * CLASSES, np.float32))
+        slope = slope.reshape(CLASSES, ROWS).T / n
         squares += slope ** 2
         weights = weights - RATE * slope / np.sqrt(squares)
     return weights
@@ -171,12 +202,16 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Documents are dealt into blocks by their id. Only the words of a block travel
     to the table of counts and back, so no task holds the whole vocabulary.
     """
-    share = TRAINING_TEXTS / max(training.count(), 1)
-    sample = staged(training.where(F.col("text").isNotNull() & (unit_hash("doc_id", seed=31) < share)).select("text"),
-                    "model-sample")
+    share = STARTING_TEXTS / max(training.count(), 1)
+    whole = training.where(F.col("text").isNotNull())
+    sample = staged(whole.where(unit_hash("doc_id", seed=31) < share).select("text"), "model-sample")
     pieces = [r[0].encode() for r in sample.select(F.substring("text", 1, 2000).alias("t")).orderBy("t").collect()]
-    spelling = spelling_groups(pieces[::max(1, len(pieces) // 1000)])
-    weights = train_weights(sample.coalesce(12), spelling)
+    spelling = regrouped(whole.select("text"), spelling_groups(pieces[::max(1, len(pieces) // 1000)]))
+    steps = [sample.coalesce(12)] * STEPS
+    if share < 1:  # otherwise the sample is all there is
+        batch = F.floor(unit_hash("doc_id", seed=33) * BATCHES)
+        steps += [whole.where(batch == k).select("text") for k in range(BATCHES)]
+    weights = train_weights(steps, spelling)
 
     counts = staged(word_counts(training, spelling), "word-counts")
     by_class = {r["class"]: (r["n"], r["v"]) for r in

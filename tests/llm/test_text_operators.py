@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from itinera.llm import language_model
 from itinera.llm.html_text import Page, extract_text
 from itinera.llm.language import fit_languages
 from itinera.llm.language_model import score_documents
@@ -106,6 +107,15 @@ def test_language_model_counts_and_beats_word_frequency(docs):
     assert sum(r.score for r in known) > sum(r.base_score for r in known) and all(r.score <= 0 for r in known)
 
 
+def test_language_model_learns_contexts_outside_its_starting_sample(spark, monkeypatch):
+    # Made-up texts: the word before decides whether "so" ends in a full stop or a comma.
+    rows = [(k, " ".join(f"w{k % 20} so{'.,'[k % 2]}" for _ in range(60))) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(language_model, "STARTING_TEXTS", 1)
+    scores = score_documents(docs, docs).collect()
+    assert sum(r.score - r.base_score for r in scores) > 0.3 * sum(r.n_tokens for r in scores)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == pack_documents(none).count() == mix_sources(none).count() == 0
