@@ -39,7 +39,7 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 _ARTICLE = frozenset({"article", "main"})
-# Elements, and words in a class, id or role, that mark what is never main text.
+# Elements, and whole classes, ids and roles, that mark what is never main text, unless it holds the article.
 _NEVER = frozenset("nav footer aside form button menu dialog head".split())
 _NEVER_NAMED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar "
@@ -99,6 +99,35 @@ class Page:
                     up = self.parents[up]
         return inside, around
 
+    def sizes(self) -> list[int]:
+        """Characters of text in each element."""
+        sizes = [0] * len(self.names)
+        for k, text in self.runs:
+            sizes[k] += len(text.strip()) if text else 0
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[k]] += sizes[k]
+        return sizes
+
+    def _path(self, k: int) -> set[int]:
+        """An element and those around it."""
+        path = set()
+        while k >= 0:
+            path.add(k)
+            k = self.parents[k]
+        return path
+
+    def article_path(self) -> set[int]:
+        """The innermost element that holds most of the longest article, and those around it."""
+        articles = [k for k, name in enumerate(self.names) if name in _ARTICLE]
+        if not articles:
+            return set()
+        sizes = self.sizes()
+        path = self._path(chosen := max(articles, key=lambda k: sizes[k]))
+        for k in articles:
+            if k > chosen and 2 * sizes[k] > sizes[chosen] and chosen in (inner := self._path(k)):
+                chosen, path = k, inner
+        return path
+
     def subtree_hashes(self) -> dict[int, int]:
         """A hash for each element outside the article that does not contain it."""
         inside, around = self.articles()
@@ -121,13 +150,16 @@ class Page:
         """The text outside deleted subtrees: one line for each block, white space within it as one space."""
         inside, _ = self.articles()
         hashes = self.subtree_hashes() if template else {}
+        kept = self.article_path()
         deleted = [False] * len(self.names)
         for k in range(1, len(self.names)):
+            if k in kept:
+                continue
             name = self.names[k]
             deleted[k] = (deleted[self.parents[k]] or name in _NEVER or hashes.get(k) in template
                           or name == "header" and not inside[k]
                           or bool(self.marks[k]) and name not in ("html", "body", "main")
-                          and not _NEVER_NAMED.isdisjoint(re.split(r"[^a-z0-9]+", self.marks[k])))
+                          and not _NEVER_NAMED.isdisjoint(self.marks[k].split()))
         blocks, line = [], []
         for k, text in [*self.runs, (0, None)]:
             if text is None:

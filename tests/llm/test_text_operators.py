@@ -132,3 +132,10 @@ def test_page_text_without_template(spark):
            extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got[2] == "Head\nOne & two three\nNumber 2" and got[8] == "" and got[9] == "Lone text"
     assert Page("<p>a<p").text(set()) == "a"
+
+
+def test_page_text_keeps_articles_in_named_wrappers():
+    page = ("<form id=aspnet><div class='content with-comments'><article class='post sidebar'><h2 id='related-work'>Related"
+            "</h2><p>The long text of the article</article></div><div class='comments'><article>Nice</article></div></form>")
+    assert Page(page).text(set()) == "Related\nThe long text of the article"
+    assert Page("<div class='content with-comments'><p>Text</div><div class='big ad'>Buy</div>").text(set()) == "Text"
