@@ -5,7 +5,9 @@ Spark counts on how many pages of a host each hash occurs; subtrees that recur o
 many of them belong to the site's template and are deleted. On a page that marks
 its article, the hash leaves out the words, as menus and adverts keep their
 shape while their text changes; on other pages it includes them, as there the
-article itself has the same shape everywhere. Elements that never hold main text,
+article itself has the same shape everywhere. There, an element is never deleted
+when it holds most of the page's text, or is only a part of a sentence, list or
+table. Copies of a page count once. Elements that never hold main text,
 by their name or class, are deleted too, which also serves hosts of a few pages.
 """
 
@@ -24,7 +26,7 @@ from itinera.llm.staging import staged
 from itinera.sources.tables import read_table
 
 # A subtree is template when it occurs on at least this many pages of its host and this share of them.
-MIN_PAGES = 3
+MIN_PAGES = 5
 MIN_SHARE = 0.1
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)"
@@ -39,6 +41,8 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 _ARTICLE = frozenset({"article", "main"})
+# Blocks whose words may recur in the main text of many pages, such as a heading or a table cell.
+_PARTS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li summary td th tr".split())
 # Elements, and whole classes, ids and roles, that mark what is never main text, unless it holds the article.
 _NEVER = frozenset("nav footer aside form button menu dialog head".split())
 _NEVER_NAMED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -129,8 +133,9 @@ class Page:
         return path
 
     def subtree_hashes(self) -> dict[int, int]:
-        """A hash for each element outside the article that does not contain it."""
+        """A hash for each element that may be template: outside the article, and not containing it."""
         inside, around = self.articles()
+        sizes = self.sizes()
         own: list[set[str]] = [set() for _ in self.names]
         if not around[0]:
             for k, text in self.runs:
@@ -142,7 +147,8 @@ class Page:
                 continue
             shape = "\0".join([self.names[k], re.sub(r"\d+", "0", self.marks[k]), *sorted(own[k])])
             digest = hashlib.blake2b(shape.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-            hashes[k] = int.from_bytes(digest, "little", signed=True)
+            if around[0] or self.names[k] in _BLOCKS - _PARTS and 2 * sizes[k] <= sizes[0]:
+                hashes[k] = int.from_bytes(digest, "little", signed=True)
             own[self.parents[k]].add(digest.hex())
         return hashes
 
@@ -183,13 +189,14 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, x) for h, source in zip(batch["host"], batch["html"], strict=True)
+            rows = [(h, x, page) for h, source, page in zip(batch["host"], batch["html"], batch["page"], strict=True)
                     for x in {0, *Page(source).subtree_hashes().values()}]
-            yield pd.DataFrame(rows, columns=["host", "hash"])
+            yield pd.DataFrame(rows, columns=["host", "hash", "page"])
 
     # The hash 0 stands for the page itself.
-    counts = (pages.where(F.col("html").isNotNull()).select(host().alias("host"), "html").where("host IS NOT NULL")
-              .mapInPandas(describe, "host string, hash long").groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")))
+    counts = (pages.where(F.col("html").isNotNull()).select(host().alias("host"), "html", F.xxhash64("html").alias("page"))
+              .where("host IS NOT NULL").mapInPandas(describe, "host string, hash long, page long")
+              .groupBy("host", "hash").agg(F.count_distinct("page").alias("n")))
     counts = staged(counts, "subtree-counts")
     sizes = counts.where("hash = 0").select("host", F.col("n").alias("pages"))
     return (counts.where((F.col("hash") != 0) & (F.col("n") >= MIN_PAGES)).join(sizes, "host")

@@ -139,3 +139,12 @@ def test_page_text_keeps_articles_in_named_wrappers():
             "</h2><p>The long text of the article</article></div><div class='comments'><article>Nice</article></div></form>")
     assert Page(page).text(set()) == "Related\nThe long text of the article"
     assert Page("<div class='content with-comments'><p>Text</div><div class='big ad'>Buy</div>").text(set()) == "Text"
+
+
+def test_page_text_keeps_copies_and_recurring_words_without_article(spark):
+    page = "<body><div><p>Home and contact</div><div><h2>Summary</h2><p>Text {0} is <b>very</b> long, {0} words</div>"
+    rows = [(k, f"https://a.example/{k}", page.format(k)) for k in range(8)]
+    rows += [(k, f"https://a.example/{k}", "<div><p>One page</p><p>under many addresses</p></div>") for k in range(8, 16)]
+    got = {r.page_id: r.text for r in
+           extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Summary\nText 3 is very long, 3 words" and got[9] == "One page\nunder many addresses"
