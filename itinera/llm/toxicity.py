@@ -9,6 +9,7 @@ happens is calibrated to a probability.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -89,7 +90,9 @@ class WindowDistance:
     """Features of a text from how much shorter the toxic dictionary makes each of its windows."""
 
     def __init__(self, toxic: list[bytes], ordinary: list[bytes]) -> None:
-        toxic, ordinary = [s.lower() for s in toxic], [s.lower() for s in ordinary]
+        # In an order set by hashes, so that cutting to size leaves out no script or language.
+        toxic, ordinary = (sorted((s.lower() for s in some), key=lambda s: hashlib.blake2b(s).digest())
+                           for some in (toxic, ordinary))
         plain = b"\n".join(ordinary[:: max(1, len(ordinary) // 64)])[:ORDINARY_BYTES].ljust(8)
         self.dictionaries = (plain, toxic_passages(toxic, ordinary) + plain)
 

@@ -17,7 +17,7 @@ from itinera.llm.near_duplicates import near_duplicates
 from itinera.llm.packing import pack, pack_documents, plan_packing, sequences
 from itinera.llm.quality import fit_quality
 from itinera.llm.tokens import token_pieces
-from itinera.llm.toxicity import fit_toxicity
+from itinera.llm.toxicity import WindowDistance, fit_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, ids string"
 
@@ -148,3 +148,9 @@ def test_page_text_keeps_copies_and_recurring_words_without_article(spark):
     got = {r.page_id: r.text for r in
            extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Summary\nText 3 is very long, 3 words" and got[9] == "One page\nunder many addresses"
+
+
+def test_ordinary_dictionary_holds_every_script():
+    # Made-up slices: the Cyrillic ones come last in alphabetical order.
+    ordinary = [prose(k, 200)[:1000].encode() for k in range(100)] + [("река " * 100).encode()] * 40
+    assert "река".encode() in WindowDistance([b"you idiot"], ordinary).dictionaries[0]
