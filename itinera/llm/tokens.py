@@ -20,7 +20,7 @@ END_ID = 0
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 # Texts are worked on in groups of about this many bytes.
 SLICE_BYTES = 1 << 24
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 1_000
 # White space as any of the tokenizers may see it.
 _WHITE = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 _UNEVEN = f"^ | $|[{_WHITE}] | [{_WHITE}]"
@@ -98,8 +98,8 @@ class ByteLevelEncoder:
     """Encodes strings with the tokenizer in a file, without adding special tokens.
 
     The spelling of a special token inside a text gives that token, or ordinary
-    ids when ``special_text`` is False. Ids of strings are remembered; when there
-    are too many, only those of the last call are kept, which hold the common ones.
+    ids when ``special_text`` is False. Ids of the first ``most`` strings are
+    remembered, which include the common ones.
     """
 
     def __init__(self, path: str, special_text: bool = True, most: int = 900_000) -> None:
@@ -108,23 +108,44 @@ class ByteLevelEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not special_text
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        self.bytes_of = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.most = most
         self.rows: dict[str, int] = {}
         self.ids = Ragged.of([])
 
-    def _remembered(self, strings: list[str]) -> np.ndarray:
-        """Where the ids of each string lie in ``ids``."""
-        new = [s for s in strings if s not in self.rows]
-        if len(self.rows) + len(new) > self.most:
-            new, self.rows, self.ids = strings, {}, Ragged.of([])
-        found: list[list[int]] = []
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            part = self.tokenizer.encode_batch_fast(new[k:k + WORDS_AT_ONCE], add_special_tokens=False)
-            found += [e.ids for e in part]
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-        more = Ragged.of(found)
-        self.ids = Ragged(np.concatenate([self.ids.values, more.values]), np.concatenate([self.ids.lengths, more.lengths]))
-        return np.fromiter(map(self.rows.__getitem__, strings), np.int64, len(strings))
+    def _encoded(self, strings: list[str]) -> Ragged:
+        """The ids of each string. Words after a space are encoded together, and told apart by the bytes of their ids."""
+        after_space = np.array([len(s) > 1 and s[0] == " " and s[1:] == s.strip() for s in strings], bool)
+        joined, alone = np.flatnonzero(after_space), np.flatnonzero(~after_space)
+        found, lengths = [], []
+        for k in range(0, len(joined), WORDS_AT_ONCE):
+            words = [strings[i] for i in joined[k:k + WORDS_AT_ONCE].tolist()]
+            ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, "<u4")
+            ends = np.cumsum([len(w.encode()) for w in words])
+            lengths.append(np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, "right"), prepend=0))
+            found.append(ids)
+        for k in alone.tolist():
+            found.append(np.array(self.tokenizer.encode(strings[k], add_special_tokens=False).ids, "<u4"))
+            lengths.append([len(found[-1])])
+        if not len(strings):
+            return Ragged.of([])
+        ids = Ragged(np.concatenate(found), np.concatenate(lengths).astype(np.int64))
+        place = np.argsort(np.concatenate([joined, alone]))
+        return Ragged(ids.take(place), ids.lengths[place])
+
+    def _looked_up(self, strings: list[str]) -> tuple[Ragged, np.ndarray]:
+        """Lists of ids, and which of them belongs to each string."""
+        rows = np.fromiter((self.rows.get(s, -1) for s in strings), np.int64, len(strings))
+        missing = np.flatnonzero(rows < 0)
+        new = [strings[k] for k in missing.tolist()]
+        more, held = self._encoded(new), len(self.ids.lengths)
+        rows[missing] = np.arange(held, held + len(new))
+        ids = Ragged(np.concatenate([self.ids.values, more.values]), np.concatenate([self.ids.lengths, more.lengths]))
+        if held + len(new) <= self.most:
+            self.rows.update(zip(new, range(held, held + len(new)), strict=True))
+            self.ids = ids
+        return ids, rows
 
     def __call__(self, strings: pa.Array) -> Ragged:
         """The ids of each string. Closing punctuation after a letter or digit is always a token of its own."""
@@ -142,8 +163,8 @@ class ByteLevelEncoder:
         last = np.cumsum(parts) - 1
         order[last - parts + 1] = at[:len(strings)]
         order[last[cut]] = at[len(strings):]
-        rows = self._remembered(units.to_pylist())[order]
-        return Ragged(self.ids.take(rows), sums_by_run(self.ids.lengths[rows], parts))
+        ids, rows = self._looked_up(units.to_pylist())
+        return Ragged(ids.take(rows[order]), sums_by_run(ids.lengths[rows[order]], parts))
 
 
 @lru_cache(maxsize=2)
