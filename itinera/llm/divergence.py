@@ -74,60 +74,74 @@ def _distance(p: Column | str, q: Column | str) -> Column:
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """Counts of the terms kept in each language, by source, and one row for each group.
+    """The terms kept in each language with their counts by source, and one row for each group.
 
-    The first table has lang, source, term, count and lang_count; the second
-    lang, source, total (of its kept terms) and terms (kept in the language).
-    Counting is done within map tasks first; a term met by all tasks brings one
-    row from each for every source.
+    The first table has lang, term, lang_count and ``own``, the counts of the
+    sources that use the term; the second has lang, source, total (of its kept
+    terms) and terms (kept in the language). Counting is done within map tasks first.
     """
     schema = "lang string, source string, term string, count long, documents long"
-    counted = docs.select("text", *GROUP).mapInArrow(_count_terms, schema)
-    counted = staged(counted.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"),
-                                                         F.sum("documents").alias("documents")), "term-counts")
-    by_lang = (counted.where("term <> ''").groupBy("lang", "term")
-               .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("lang_documents"))
-               .where(F.col("lang_documents") >= min_documents).drop("lang_documents"))
-    kept = staged(counted.join(by_lang, ["lang", "term"]).select(*GROUP, "term", "count", "lang_count"), "kept-terms")
-    vocabulary = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"))
-    totals = kept.groupBy(*GROUP).agg(F.sum("count").alias("total"))
-    groups = (counted.where("term = ''").select(*GROUP).join(totals, GROUP, "left").join(vocabulary, "lang", "left")
+    counted = (docs.select("text", *GROUP).mapInArrow(_count_terms, schema)
+               .groupBy(*GROUP, "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
+    # At most one entry for each source of the language. The empty term lists them all.
+    kept = staged(counted.groupBy("lang", "term")
+                  .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"),
+                       F.collect_list(F.struct("source", "count")).alias("own"))
+                  .where((F.col("documents") >= min_documents) | (F.col("term") == "")).drop("documents"), "kept-terms")
+    terms = kept.where("term <> ''")
+    vocabulary = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    totals = by_source(terms).groupBy(*GROUP).agg(F.sum("count").alias("total"))
+    groups = (by_source(kept.where("term = ''")).select(*GROUP).join(totals, GROUP, "left").join(vocabulary, "lang", "left")
               .select(*GROUP, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms")]))
-    return kept, staged(groups, "term-groups")
+    return terms, staged(groups, "term-groups")
 
 
-def source_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
+def by_source(terms: DataFrame) -> DataFrame:
+    """One row for each term and source that uses it: lang, term, lang_count, source and count."""
+    return terms.select("lang", "term", "lang_count", F.inline("own"))
+
+
+def _sum_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distances between every two sources, summed over the terms of each batch."""
+    for batch in batches:
+        langs, lang = distinct(batch["lang"])
+        for k in range(len(langs)):
+            part = batch.filter(pa.array(lang == k))
+            shares = part["none"].flatten().to_numpy().reshape(len(part), -1).T.copy()
+            used = part["own"].flatten()
+            row = np.repeat(np.arange(len(part)), pc.list_value_length(part["own"]).to_numpy())
+            shares[used.field("place").to_numpy(), row] = used.field("share").to_numpy()
+            for a in range(len(shares) - 1):
+                p, q = shares[a], shares[a + 1:]
+                value = ((p - q) ** 2 // (p + q)).sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(langs[k], len(value)), pa.repeat(pa.scalar(a, pa.int32()), len(value)),
+                     pa.array(np.arange(a + 1, len(shares), dtype=np.int32)), pa.array(value)], ["lang", "a", "b", "value"])
+
+
+def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """For every two sources of a language, the distance of their shares summed over all kept terms.
 
-    Most terms are missing from one source or both. The sum starts from all
-    terms missing in both, then corrects it for terms of the one and of the
-    other, by their counts, and for terms of both.
+    Each task adds up its own terms, so only one number for two sources leaves it.
     """
-    shares = groups.withColumn("none", _share(F.lit(0), "total", "terms"))
-    rows = kept.join(shares, GROUP).withColumn("share", _share("count", "total", "terms"))
-    one = rows.groupBy(*GROUP, "share").agg(F.count(F.lit(1)).alias("n"))
-    other = shares.select("lang", F.col("source").alias("item"), F.col("none").alias("item_none"))
-    alone = (one.join(shares.select(*GROUP, "none"), GROUP).join(other, "lang").where("source <> item")
-             .groupBy(*GROUP, "item").agg(F.sum(F.col("n") * (_distance("share", "item_none") - _distance("none", "item_none")))
-                                          .alias("more")))
-    # A term's sources, at most as many as the language has; each pair of them adds to one row of the result.
-    listed = (rows.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "share", "none")).alias("a"))
-              .select("lang", "a", F.explode("a").alias("b")).select("lang", "b", F.explode("a").alias("a"))
-              .where("a.source < b.source"))
-    both = (_distance("a.share", "b.share") - _distance("a.share", "b.none") - _distance("a.none", "b.share")
-            + _distance("a.none", "b.none"))
-    shared = listed.groupBy("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item")).agg(
-        F.sum(both).alias("more"))
-    turned = [F.col("lang"), F.col("item").alias("source"), F.col("source").alias("item"), F.col("more")]
-    more = (alone.unionByName(alone.select(*turned)).unionByName(shared).unionByName(shared.select(*turned))
-            .groupBy(*GROUP, "item").agg(F.sum("more").alias("more")))
-    pairs = shares.join(other, "lang").where("source <> item").join(more, [*GROUP, "item"], "left")
-    start = F.coalesce(F.col("terms") * _distance("none", "item_none"), F.lit(0))
-    return pairs.select(*GROUP, "item", (start + F.coalesce("more", F.lit(0))).alias("value"))
-
-
-def leading_terms(kept: DataFrame, groups: DataFrame, top: int = TOP_TERMS) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = groups.withColumn("none", _share(F.lit(0), "total", "terms")).withColumn("place", number)
+    unused = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "none")))["none"].alias("none"))
+    own = (by_source(terms).join(sources, GROUP).select("lang", "term", "place", _share("count", "total", "terms").alias("share"))
+           .groupBy("lang", "term").agg(F.collect_list(F.struct("place", "share")).alias("own")))
+    sums = (own.join(unused, "lang").select("lang", "none", "own")
+            .mapInArrow(_sum_distances, "lang string, a int, b int, value long")
+            .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
+    both = sums.unionByName(sums.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
+    item = sources.select("lang", F.col("source").alias("item"), F.col("place").alias("b"))
+    pairs = sources.select(*GROUP, F.col("place").alias("a")).join(item, "lang").where("a <> b")
+    return (pairs.join(both, ["lang", "a", "b"], "left")
+            .select(*GROUP, "item", F.coalesce("value", F.lit(0)).alias("value")))
+
+
+def leading_terms(terms: DataFrame, groups: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     """The ``top`` terms that each source uses most beyond their share in the language, with value and rank."""
+    kept = by_source(terms)
     lang_totals = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
     cells = (kept.groupBy(*GROUP, "count", "lang_count").agg(F.count(F.lit(1)).alias("n"))
              .join(groups, GROUP).join(lang_totals, "lang")
@@ -153,12 +167,12 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int
     read as empty strings; repeated rows count each time; without any kept term
     all distances are 0.
     """
-    kept, groups = term_counts(docs, min_documents)
+    terms, groups = term_counts(docs, min_documents)
     order = Window.partitionBy(*GROUP).orderBy(F.col("value").desc(), "item")
-    pairs = source_distances(kept, groups).withColumn("rank", F.row_number().over(order))
+    pairs = source_distances(terms, groups).withColumn("rank", F.row_number().over(order))
     columns = [*GROUP, "part", "item", F.col("value").cast("long").alias("value"), "rank"]
     return (pairs.withColumn("part", F.lit("pair")).select(*columns)
-            .unionByName(leading_terms(kept, groups, top).withColumn("part", F.lit("term")).select(*columns)))
+            .unionByName(leading_terms(terms, groups, top).withColumn("part", F.lit("term")).select(*columns)))
 
 
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
