@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from itinera.operators.quality import ERROR
-from itinera.plans import event_jobs, history_jobs, payment_jobs, warehouse_jobs
+from itinera.plans import event_jobs, history_jobs, lifecycle_jobs, payment_jobs, warehouse_jobs
 
 _HELPERS = {"load_events", "load_raw_payments", "load_snapshots", "staged_payments", "reservation_history_of",
             "payment_fact"}
@@ -24,7 +24,7 @@ _HELPERS = {"load_events", "load_raw_payments", "load_snapshots", "staged_paymen
 def available_jobs() -> dict:
     """Every job taking ``(spark, tables_dir)``, by name."""
     jobs = {}
-    for module in (event_jobs, payment_jobs, history_jobs, warehouse_jobs):
+    for module in (event_jobs, payment_jobs, history_jobs, lifecycle_jobs, warehouse_jobs):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and name not in _HELPERS
                     and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]):

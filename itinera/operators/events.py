@@ -15,7 +15,7 @@ meet aggregations that combine map-side.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -155,18 +155,15 @@ def in_journey(events: DataFrame) -> DataFrame:
     return events.where(F.col("correlation_id").isNotNull() & F.col("occurred_at").isNotNull())
 
 
-def _numbered_journeys(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
-    kept = dedup_events(in_journey(events))
-    return number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", slice_width)
-
-
 def journey_steps(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Every journey as ordered steps, with the charge amount lifted from the payload as text.
 
     Step numbers come from ``number_in_order``, so a journey with very many
     events is numbered across several tasks.
     """
-    steps = _numbered_journeys(events, slice_width)
+    kept = first_deliveries(in_journey(events), "event_domain", "event_name", "entity_type", "entity_id", "correlation_id",
+                            "actor_type", "occurred_at", "sequence_number", "source_service", "payload")
+    steps = number_in_order(kept, ["correlation_id"], _RANK_ORDER, "step_no", slice_width)
     return steps.select("correlation_id", "step_no", "occurred_at", "event_domain", "event_name", "entity_type",
                         "entity_id", "source_service", "actor_type",
                         json_scalar_text(parse_payload("payload"), "$.amount_usd", "payload").alias("amount_usd"))
@@ -371,20 +368,24 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def payload_amount(variant: Column | str, path: str) -> Column:
+    """The amount at ``path`` of a parsed payload: a JSON number, or a string that spells a plain decimal number."""
+    v = F.col(variant) if isinstance(variant, str) else variant
+    text = json_string(v, path)
+    return (F.when(json_field_type(v, path).rlike(NUMBER_TYPE), F.try_variant_get(v, F.lit(path), "decimal(38,9)"))
+            .when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,9)")))
+
+
 def promote_payment_fields(events: DataFrame) -> DataFrame:
     """Typed columns lifted from payment payloads, parsing each payload once."""
     pay = events.where(F.col("event_domain") == "payment").withColumn("_v", parse_payload("payload"))
     v = F.col("_v")
-    amount_kind = json_field_type(v, "$.amount_usd")
-    amount_text = json_string(v, "$.amount_usd")
-    amount = (F.when(amount_kind.rlike(NUMBER_TYPE), F.try_variant_get(v, "$.amount_usd", "decimal(38,9)"))
-              .when(amount_text.rlike(PLAIN_DECIMAL), amount_text.try_cast("decimal(38,9)")))
     created_text = json_string(v, "$.booking_created_at")
     created = F.when(created_text.rlike(ISO_DATETIME), created_text.try_cast("timestamp"))
     return pay.select(
         "event_id", "event_name", "occurred_at", "schema_version",
         json_string(v, "$.reservation_id").alias("reservation_id"),
-        amount.alias("amount_usd"),
+        payload_amount(v, "$.amount_usd").alias("amount_usd"),
         json_string(v, "$.payment_method").alias("payment_method"),
         json_string(v, "$.payment_policy").alias("payment_policy"),
         json_string(v, "$.provider").alias("provider"),
@@ -393,9 +394,15 @@ def promote_payment_fields(events: DataFrame) -> DataFrame:
     )
 
 
+def first_prod_deliveries(events: DataFrame) -> DataFrame:
+    """Valid production events by their original delivery: the envelope and the payload."""
+    return filter_environment(valid_envelope(first_deliveries(
+        events, *[c for c in REQUIRED_EVENT_FIELDS if c != "event_id"], "environment", "payload")))
+
+
 def link_charges_to_bookings(events: DataFrame) -> DataFrame:
     """Each charge tied to its booking through the payload's reservation id, with the delay in hours."""
-    base = dedup_events(events).where(has_envelope() & (F.col("environment") == "prod"))
+    base = first_prod_deliveries(events)
     v = parse_payload("payload")
     charges = base.where(F.col("event_name") == "payment_charged").select(
         "event_id", F.col("entity_id").alias("payment_entity_id"),
@@ -413,8 +420,8 @@ def link_charges_to_bookings(events: DataFrame) -> DataFrame:
 
 def destination_search_demand(events: DataFrame) -> DataFrame:
     """Weekly searches and distinct searching travelers per destination, as spelled in the payload."""
-    searches = dedup_events(events).where((F.col("event_name") == "search_performed")
-                                          & F.col("occurred_at").isNotNull() & (F.col("environment") == "prod"))
+    first = first_deliveries(events, "event_name", "subject_user_id", "occurred_at", "environment", "payload")
+    searches = filter_environment(first).where((F.col("event_name") == "search_performed") & F.col("occurred_at").isNotNull())
     with_dest = searches.select(iso_week_start("occurred_at").alias("week"),
                                 json_string(parse_payload("payload"), "$.destination").alias("destination"),
                                 "subject_user_id").where(F.col("destination").isNotNull())
@@ -438,7 +445,7 @@ def schema_version_mix(events: DataFrame) -> DataFrame:
 
 def top_hotels_by_clicks(events: DataFrame, top: int = 20) -> DataFrame:
     """The most clicked hotels with the bookings started on each; a distributed top-k."""
-    base = dedup_events(events).where(has_envelope() & (F.col("environment") == "prod"))
+    base = first_prod_deliveries(events)
     clicked = (F.col("event_name") == "search_result_clicked") & (F.col("entity_type") == "hotel")
     booked = F.col("event_name") == "booking_initialized"
     hotel = F.when(clicked, F.col("entity_id")).when(booked, json_string(parse_payload("payload"), "$.hotel_id"))
@@ -472,35 +479,34 @@ def approx_receive_lag_quantiles(events: DataFrame, accuracy: int = 1000) -> Dat
                     F.col("_q")[1].alias("p95_seconds"), F.col("_q")[2].alias("p99_seconds")))
 
 
-def _tie_walk() -> Callable[..., Column]:
-    """A function of tied events, in order of sequence number, and the status before them.
+def _walk_tie(items: Column, before: Column) -> Column:
+    """The order of tied events of several services, and whether only ``event_id`` decided some of it.
 
-    It gives the events' causal order, and whether only ``event_id`` decided some of it.
+    ``items`` are sorted by sequence number, and ``before`` is the status that
+    the entity had. Each step takes one event that waits for no other: events
+    with a number wait for those of their service with a smaller one.
     """
-    def walk(events, status):
-        if events is None:
-            return None
-        # Numbered events of a service wait for those before them; an event without a number waits for none.
-        waiting, only_id = {}, False
-        for e in reversed(events):
-            number = e["sequence_number"]
-            queue = waiting.setdefault((e["source_service"], e["event_id"] if number is None else None), [])
-            only_id |= bool(queue) and queue[-1]["sequence_number"] == number
-            queue.append(e)
-        order = []
-        while waiting:
-            ready = {key: queue[-1] for key, queue in waiting.items()}
-            linked = {key: e for key, e in ready.items() if e["previous_status"] == status}
-            only_id |= len(ready) > 1 and len(linked) != 1
-            key, e = min((linked or ready).items(), key=lambda item: item[1]["event_id"])
-            waiting[key].pop()
-            if not waiting[key]:
-                del waiting[key]
-            order.append(e["event_id"])
-            status = e["new_status"]
-        return order, only_id
-
-    return F.udf(walk, "done array<string>, only_id boolean", useArrow=True)
+    def numbered(e):
+        return F.struct(e["sequence_number"], e["event_id"])
+
+    def step(walk, _):
+        left = walk["left"]
+        ready = F.filter(left, lambda e: e["sequence_number"].isNull() | ~F.exists(
+            left, lambda x: x["source_service"].eqNullSafe(e["source_service"]) & x["sequence_number"].isNotNull()
+            & (numbered(x) < numbered(e))))
+        linked = F.filter(ready, lambda e: e["previous_status"].eqNullSafe(walk["status"]))
+        found = F.when(F.size(linked) > 0, linked).otherwise(ready)
+        taken = F.array_min(F.transform(found, lambda e: F.struct(e["event_id"], e["new_status"])))
+        return F.struct(
+            F.filter(left, lambda e: e["event_id"] != taken["event_id"]).alias("left"),
+            F.concat(walk["done"], F.array(taken["event_id"])).alias("done"), taken["new_status"].alias("status"),
+            (walk["only_id"] | ((F.size(ready) > 1) & (F.size(linked) != 1))).alias("only_id"))
+
+    with_number = F.transform(F.filter(items, lambda e: e["sequence_number"].isNotNull()),
+                              lambda e: F.struct(e["source_service"], e["sequence_number"]))
+    start = F.struct(items.alias("left"), F.array().cast("array<string>").alias("done"), before.alias("status"),
+                     (F.size(F.array_distinct(with_number)) < F.size(with_number)).alias("only_id"))
+    return F.aggregate(items, start, step, lambda walk: F.struct(walk["done"], walk["only_id"]))
 
 
 def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
@@ -531,7 +537,7 @@ def causal_order(events: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame
     groups = neighbour_value(groups, ENTITY, ["occurred_at"], "_end", "_before", "previous", slice_width)
     n = F.size("items")
     single_service = F.col("_services") <= 1
-    groups = groups.withColumn("_walked", _tie_walk()(F.when(~single_service, F.col("items")), F.col("_before")))
+    groups = groups.withColumn("_walked", _walk_tie(F.when(~single_service, F.col("items")), F.col("_before")))
     seq_order = F.transform(F.col("items"), lambda x: x["event_id"])
     seqs = F.transform(F.col("items"), lambda x: x["sequence_number"])
     seq_ambiguous = (F.size(F.array_distinct(seqs)) < n) | F.exists(seqs, lambda s: s.isNull())

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from itinera.functions.json import is_json_object, json_field, parse_payload
 from itinera.functions.time import MICROS_PER_HOUR, epoch_micros
-from itinera.operators.events import dedup_events, state_events
+from itinera.operators.events import first_deliveries, state_events
 from itinera.schemas import REQUIRED_EVENT_FIELDS
 
 ERROR = "error"
@@ -132,11 +132,10 @@ def check_payload_contract(events: DataFrame, contracts: DataFrame) -> DataFrame
 
     ``unknown_contract`` and ``invalid_payload`` are reported once per event;
     ``missing`` and ``wrong_type`` once per registered field. The registry is
-    grouped into one array of fields per event type and version, broadcast
-    after a size check, and every event is judged in a single projection over
-    one parse of its payload, so the events are read and shuffled once.
+    grouped into one array of fields per event type and version, and every event
+    is judged in a single projection over one parse of its payload.
     """
-    rows = dedup_events(events).where(F.col("event_name").isNotNull())
+    rows = first_deliveries(events, "event_name", "schema_version", "payload").where(F.col("event_name").isNotNull())
     registry = (contracts.groupBy("event_name", "schema_version").agg(
         F.collect_list(F.struct("field_path", "field_type", "is_required")).alias("_fields")))
     judged = rows.join(registry, ["event_name", "schema_version"], "left").withColumn("_v", parse_payload("payload"))
@@ -167,7 +166,8 @@ def unregistered_payload_fields(events: DataFrame, contracts: DataFrame) -> Data
     is updated are seen early. Events without a contract or with a payload that
     is not a JSON object are left to ``check_payload_contract``.
     """
-    rows = dedup_events(events).where(F.col("event_name").isNotNull())
+    rows = (first_deliveries(events, "event_name", "occurred_at", "schema_version", "payload")
+            .where(F.col("event_name").isNotNull()))
     registered = contracts.select("event_name", "schema_version",
                                   F.regexp_extract("field_path", r"^\$\.([^.\[]+)", 1).alias("field_name")).distinct()
     versions = (registered.select("event_name", "schema_version").distinct())

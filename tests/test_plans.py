@@ -69,3 +69,13 @@ def test_lookbacks_split_a_reservation_by_day(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for text in (fact, recovery):
         assert re.search(r"Exchange hashpartitioning\(reservation_id#\d+, _\w+#\d+", text)
+
+
+def test_causal_order_runs_no_python(spark, data_root):
+    assert not re.search("Python|Arrow|Pandas", plan_text(event_jobs.causal_order(spark, f"{data_root}/sf0.001")))
+
+
+def test_deduplication_leaves_out_unused_columns(spark, data_root):
+    for job in (event_jobs.journey_steps, event_jobs.link_charges_to_bookings, event_jobs.destination_search_demand,
+                event_jobs.top_hotels_by_clicks, event_jobs.check_payload_contract, event_jobs.unregistered_payload_fields):
+        assert "actor_id" not in plan_text(job(spark, f"{data_root}/sf0.001")), job.__name__
