@@ -1,11 +1,9 @@
 """Data-quality checks and test reports.
 
 Each check returns its violating rows and passes when there are none. A
-``DataTest`` wraps a check with a name and a severity; ``test_report`` runs a
-list of tests and returns one row per test with its violation count and
-outcome. Row-level tests on one table share a single aggregation pass
-(``count_if`` per test); grouped tests (uniqueness, accepted values) add one
-aggregation each, all with map-side combine.
+``DataTest`` states a check with a name and a severity; ``data_test_report`` runs
+a list of tests and returns one row per test with its violation count and
+outcome, reading each table once for all tests that need no other table.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,36 +212,58 @@ def _epoch_micros_literal(ts: dt.datetime) -> int:
 class DataTest:
     """A named check with a severity.
 
-    ``row_condition`` marks a row-level test on ``table``: its violations are
-    the rows where the condition holds, and such tests share one aggregation.
-    Otherwise ``violations`` builds the violating rows and they are counted.
+    Tests of one table that need no other table are counted together, in one
+    pass. For a row-level test, ``row_condition`` marks the violating rows. For a
+    grouped test, ``key`` names the group that a row belongs to (NULL: none),
+    ``amount`` what the row adds to it, and ``violates`` tells from a group's sum
+    whether it is a violation. Any other test builds its ``violations`` as rows.
     """
 
     name: str
     table: str
     severity: str = ERROR
     row_condition: Callable[[], Column] | None = None
+    key: Callable[[], Column] | None = None
+    amount: Callable[[], Column] = lambda: F.lit(1)
+    violates: Callable[[Column], Column] = lambda total: total > 1
     violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None
 
+    def entry(self) -> Column:
+        """What a row brings to this test: its group and amount, or NULL."""
+        if self.key is None:
+            key, takes_part, amount = F.lit(None), F.coalesce(self.row_condition(), F.lit(False)), F.lit(1)
+        else:
+            key, amount = self.key(), self.amount()
+            takes_part = key.isNotNull()
+        return F.when(takes_part, F.struct(F.lit(self.name).alias("test"), key.cast("string").alias("key"),
+                                           F.coalesce(amount.cast("long"), F.lit(0)).alias("amount")))
+
+    def count(self) -> Column:
+        """The number of violations among the groups, each with its ``total``."""
+        found = F.col("total") if self.key is None else self.violates(F.col("total")).cast("long")
+        return F.coalesce(F.sum(F.when(F.col("test") == self.name, found)), F.lit(0))
+
 
 def not_null_test(name: str, table: str, column: str, severity: str = ERROR) -> DataTest:
     return DataTest(name, table, severity, row_condition=lambda: F.col(column).isNull())
 
 
 def range_test(name: str, table: str, column: str, lo, severity: str = ERROR) -> DataTest:
-    return DataTest(name, table, severity, row_condition=lambda: F.coalesce(F.col(column) < lo, F.lit(False)))
+    return DataTest(name, table, severity, row_condition=lambda: F.col(column) < lo)
 
 
 def unique_test(name: str, table: str, column: str, severity: str = ERROR) -> DataTest:
-    return DataTest(name, table, severity, violations=lambda t: check_unique(t[table], column))
+    return DataTest(name, table, severity, key=lambda: F.col(column))
 
 
 def unique_combination_test(name: str, table: str, columns: Sequence[str], severity: str = ERROR) -> DataTest:
-    return DataTest(name, table, severity, violations=lambda t: check_unique_combination(t[table], columns))
+    """NULLs are equal to each other; they are left out of the JSON text that names the group."""
+    return DataTest(name, table, severity, key=lambda: F.to_json(F.struct(*columns)))
 
 
 def accepted_values_test(name: str, table: str, column: str, values: Sequence, severity: str = ERROR) -> DataTest:
-    return DataTest(name, table, severity, violations=lambda t: check_accepted_values(t[table], column, values))
+    return DataTest(name, table, severity, key=lambda: F.when(~F.col(column).isin(list(values)), F.col(column)),
+                    violates=lambda total: total > 0)
 
 
 def _outcome(severity: Column) -> Column:
@@ -250,27 +271,30 @@ def _outcome(severity: Column) -> Column:
 
 
 def data_test_report(tables: dict[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test: ``test_name``, ``violations``, ``severity``, ``outcome``, in test order."""
+    """One row per test: ``test_name``, ``violations``, ``severity``, ``outcome``.
+
+    Each table is read once for all tests that concern it alone: a row becomes
+    one entry for each test it matters to, and entries are summed up by test and
+    group, first within each task.
+    """
+    def named(counts: DataFrame, some: Sequence[DataTest]) -> DataFrame:
+        rows = [F.struct(F.lit(t.name).alias("test_name"), F.col(f"c{i}").cast("bigint").alias("violations"),
+                         F.lit(t.severity).alias("severity")) for i, t in enumerate(some)]
+        return counts.select(F.inline(F.array(*rows)))
+
     parts: list[DataFrame] = []
-    by_table: dict[str, list[DataTest]] = {}
+    for table in dict.fromkeys(t.table for t in tests):
+        own = [t for t in tests if t.table == table and t.violations is None]
+        if own:
+            entries = F.array_compact(F.array(*[t.entry() for t in own]))
+            groups = (tables[table].select(F.inline(entries)).groupBy("test", "key")
+                      .agg(F.sum("amount").alias("total")))
+            parts.append(named(groups.agg(*[t.count().alias(f"c{i}") for i, t in enumerate(own)]), own))
     for t in tests:
-        if t.row_condition is not None:
-            by_table.setdefault(t.table, []).append(t)
-    for table, row_tests in by_table.items():
-        counts = tables[table].agg(*[F.count_if(t.row_condition()).alias(f"c{i}") for i, t in enumerate(row_tests)])
-        entries = F.array(*[F.struct(F.lit(t.name).alias("test_name"), F.col(f"c{i}").cast("bigint")
-                                     .alias("violations"), F.lit(t.severity).alias("severity"))
-                            for i, t in enumerate(row_tests)])
-        parts.append(counts.select(F.inline(entries)))
-    for t in tests:
-        if t.row_condition is None:
-            n = t.violations(tables).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-            parts.append(n.select(F.lit(t.name).alias("test_name"), "violations", F.lit(t.severity).alias("severity")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("outcome", _outcome(F.col("severity"))).select("test_name", "violations", "severity",
-                                                                         "outcome")
+        if t.violations is not None:
+            parts.append(named(t.violations(tables).agg(F.count(F.lit(1)).alias("c0")), [t]))
+    return (reduce(DataFrame.unionByName, parts).withColumn("outcome", _outcome(F.col("severity")))
+            .select("test_name", "violations", "severity", "outcome"))
 
 
 def collected_report(spark: SparkSession, rows: Sequence) -> DataFrame:
@@ -351,4 +375,5 @@ def fact_tests() -> list[DataTest]:
 def singular_tests() -> list[DataTest]:
     """Invariants written as their own queries."""
     return [DataTest("assert_one_current_interval_per_reservation", "stg_reservations",
-                     violations=lambda t: check_one_current(t["stg_reservations"]))]
+                     key=lambda: F.to_json(F.struct("reservation_id")), amount=lambda: F.col("is_current").cast("int"),
+                     violates=lambda total: total != 1)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from itinera.plans import event_jobs, history_jobs, payment_jobs
+from itinera.plans import event_jobs, history_jobs, payment_jobs, warehouse_jobs
 
 
 def plan_text(df) -> str:
@@ -79,3 +79,8 @@ def test_deduplication_leaves_out_unused_columns(spark, data_root):
     for job in (event_jobs.journey_steps, event_jobs.link_charges_to_bookings, event_jobs.destination_search_demand,
                 event_jobs.top_hotels_by_clicks, event_jobs.check_payload_contract, event_jobs.unregistered_payload_fields):
         assert "actor_id" not in plan_text(job(spark, f"{data_root}/sf0.001")), job.__name__
+
+
+def test_data_tests_read_each_table_once(spark, data_root):
+    assert plan_text(warehouse_jobs.source_test_report(spark, f"{data_root}/sf0.001")).count("FileScan") == 2
+    assert plan_text(warehouse_jobs.fact_test_report(spark, f"{data_root}/sf0.001")).count("FileScan") == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from itinera.operators.events import current_state
@@ -12,7 +13,8 @@ from itinera.sources.tables import read_table
 from itinera.streaming.dedup import start_dedup
 from itinera.streaming.ingest import start_event_ingest
 from itinera.streaming.sources import event_stream, payment_stream
-from itinera.streaming.state import read_current_state, start_current_state
+from itinera.streaming import state
+from itinera.streaming.state import compact_changes, read_current_state, start_current_state
 from itinera.streaming.upsert import apply_payment_batch, start_payment_upsert
 
 
@@ -54,6 +56,33 @@ def test_stream_state_matches_batch(spark, scratch, data_root):
     assert multiset(read_current_state(spark, changes), cols) == multiset(current_state(events), cols)
 
 
+def test_merged_changes_give_the_same_state_and_are_not_read_again(spark, scratch, data_root, monkeypatch):
+    events = read_table(spark, f"{data_root}/sf0.001", "bi_events")
+    landing, changes, ckpt = (f"{scratch}/{n}" for n in ("landing", "changes", "ckpt"))
+    land_in_waves(events, landing, lambda: start_current_state(event_stream(spark, landing, 1), changes, ckpt,
+                                                               compact_every=4))
+    cols = ["entity_type", "entity_id", "status_since"]
+    expected = multiset(current_state(events), cols)
+
+    def batches_read():
+        later = state._later_changes(spark, changes, state._current_version(spark, changes))
+        assert "PartitionFilters: []" not in later._jdf.queryExecution().executedPlan().toString()
+        return {r.state_batch for r in later.select("state_batch").distinct().collect()}
+
+    assert batches_read() == {f"state-{k:012d}" for k in (4, 5)}
+    assert multiset(read_current_state(spark, changes), cols) == expected
+    # A run that ends before it has named its snapshot changes nothing.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(state, "_VERSION", "not a schema")
+        stopped.setattr(state, "_current_version", lambda *_: None)
+        with pytest.raises(Exception, match="(?i)syntax|parse"):
+            compact_changes(spark, changes)
+    assert len(batches_read()) == 2 and multiset(read_current_state(spark, changes), cols) == expected
+    for _ in range(2):
+        compact_changes(spark, changes)
+        assert not batches_read() and multiset(read_current_state(spark, changes), cols) == expected
+
+
 def test_stream_upsert_matches_full_build(spark, scratch, data_root):
     raw = read_table(spark, f"{data_root}/odd", "raw_payments")
     landing, staged, ckpt = (f"{scratch}/{n}" for n in ("landing", "stg", "ckpt"))
