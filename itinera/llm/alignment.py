@@ -313,7 +313,9 @@ def _align_long_texts(docs: DataFrame, paths: tuple[str, str], chars: int, schem
                     "text-ranges")
     last = ranges.agg(F.max("place")).first()[0]
     fragment = f"doc_id {kind}, text string, place long, fragment binary"
-    fragments = ranges.repartition("text", "place").mapInArrow(encode, fragment)
+    # Few bytes, but much work: a fixed number keeps Spark from joining the tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = ranges.repartition(tasks, "text", "place").mapInArrow(encode, fragment)
     while last:
         fragments = staged(fragments, "text-fragments")
         fragments = fragments.groupBy("text", (F.col("place") / FAN_IN).cast("long")).applyInPandas(combine, fragment)
