@@ -40,7 +40,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 RANGE_CHARS = 1 << 16
 # Fragments that one task puts together.
 FAN_IN = 16
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 _ID_BITS = 32
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -62,7 +62,7 @@ class TokenizerPair:
     def __init__(self, byte_path: str, piece_path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self.encode_a = byte_level_encoder(byte_path, special_text=False)
+        self.encode_a = byte_level_encoder(byte_path, special_text=False, most=150_000)
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         byte_of, vocabulary = byte_alphabet(), self.encode_a.tokenizer
         names = [vocabulary.id_to_token(i) or "" for i in range(vocabulary.get_vocab_size())]

@@ -28,11 +28,13 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE_UNITS = 1_000_000_000
 GROUP = ["lang", "source"]
+# Texts whose terms are counted together.
+SLICE_BYTES = 1 << 22
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each term and of the documents holding it, by group; the empty term stands for the group itself."""
-    for part in chain.from_iterable(map(slices, batches)):
+    for part in chain.from_iterable(slices(b, most=SLICE_BYTES) for b in batches):
         words = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(part["text"], "")), BETWEEN_TERMS)
         sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         terms, term = distinct(words.flatten())

@@ -19,7 +19,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 # Texts are worked on in groups of about this many bytes.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 WORDS_AT_ONCE = 1_000
 # White space as any of the tokenizers may see it.
 _WHITE = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -102,7 +102,7 @@ class ByteLevelEncoder:
     remembered, which include the common ones.
     """
 
-    def __init__(self, path: str, special_text: bool = True, most: int = 900_000) -> None:
+    def __init__(self, path: str, special_text: bool, most: int) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
@@ -168,9 +168,9 @@ class ByteLevelEncoder:
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(path: str, special_text: bool = True) -> ByteLevelEncoder:
+def byte_level_encoder(path: str, special_text: bool = True, most: int = 400_000) -> ByteLevelEncoder:
     """The encoder of this Python worker, which later tasks find with the words it remembers."""
-    return ByteLevelEncoder(path, special_text)
+    return ByteLevelEncoder(path, special_text, most)
 
 
 def encode_texts(texts: pa.Array, encode: Callable[[pa.Array], Ragged]) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ def texts() -> list[str | None]:
 def test_ids_equal_plain_calls_however_words_are_remembered(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
-    encode = ByteLevelEncoder(path, most=50)
+    encode = ByteLevelEncoder(path, special_text=True, most=50)
     for _ in range(2):
         ids, lengths = encode_texts(pa.array(texts, pa.string()), encode)
         for text, own in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
