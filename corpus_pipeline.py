@@ -17,6 +17,7 @@ from itinera.llm.packing import pack_documents
 from itinera.llm.quality import fit_quality
 from itinera.llm.staging import staged
 from itinera.llm.toxicity import fit_toxicity
+from itinera.operators.core import first_per_key
 from itinera.sources.tables import read_table
 
 
@@ -33,9 +34,10 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies; of rows with the same id, one; rows without an id all stay."""
+    """One document of each group of near copies; of rows with the same id, the first by text; rows without an id all stay."""
     kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id")
-    one = docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    order = [F.col(c) for c in ("text", *docs.columns)]
+    one = first_per_key(docs.join(kept, "doc_id", "left_semi"), ["doc_id"], order).select(docs.columns)
     return one.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -51,7 +51,8 @@ def temperature(totals: DataFrame, max_repeats: float | None = MAX_REPEATS, entr
     """The exponent for sources with ``tokens`` each.
 
     With ``entropy`` (in nats) the weights are as close to the shares as that
-    entropy allows; else they are as even as ``max_repeats`` allows.
+    entropy allows; else they are as even as ``max_repeats`` allows, and equal
+    when it is None.
     """
     if entropy is not None:
         total = totals.agg(F.sum("tokens")).first()[0] or 1
@@ -63,6 +64,9 @@ def temperature(totals: DataFrame, max_repeats: float | None = MAX_REPEATS, entr
 
         return _search(totals, spread, entropy)
 
+    if max_repeats is None:
+        return 0.0
+
     def headroom(a: float) -> Column:
         # Of the exponent 1 - a: uses of the smallest source for one use of the largest, as a negative logarithm.
         return -a * F.log(F.max("tokens") / F.min("tokens"))
@@ -77,8 +81,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
     spread evenly over the run. Every row is in epoch 0; of a later epoch that a
     source's weight fills only in part, whole blocks are taken in permuted order,
     and a hashed part of the last one. Documents without a source are one source.
+    Columns that ``docs`` has under the two new names are replaced.
     """
-    kept = docs.columns
+    kept = [c for c in docs.columns if c not in ("mix_epoch", "mix_position")]
     sized = docs.withColumns({"__source": F.coalesce(F.concat(F.lit("s"), F.col("source").cast("string")), F.lit("")),
                               "__block": F.floor(unit_hash("doc_id", seed=11) * BLOCKS)})
     blocks = staged(sized.groupBy("__source", "__block").agg(F.sum(token_count()).alias("tokens")), "mixing-blocks")
@@ -97,13 +102,14 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
             .withColumns({"__before": before, "__part": (wanted - before) / F.col("tokens")})
             .withColumn("__part", F.when(F.col("mix_epoch") == 0, 1.0).otherwise(F.col("__part")))
             .where("__part > 0")
-            .select("__source", "__block", "mix_epoch", "__part", "__uses", "__total", "__before", "tokens"))
+            .select("__source", "__block", F.col("mix_epoch").alias("__epoch"), "__part", "__uses", "__total", "__before",
+                    F.col("tokens").alias("__tokens")))
     deal = staged(deal, "mixing-plan")
 
-    place = unit_hash("doc_id", "mix_epoch", seed=12)
-    done = F.col("mix_epoch") + (F.col("__before") + place * F.col("tokens")) / F.col("__total")
+    place = unit_hash("doc_id", "__epoch", seed=12)
+    done = F.col("__epoch") + (F.col("__before") + place * F.col("__tokens")) / F.col("__total")
     return (sized.join(deal, ["__source", "__block"]).where(place < F.col("__part"))
-            .select(*kept, "mix_epoch", F.least(done / F.col("__uses"), F.lit(1.0)).alias("mix_position")))
+            .select(*kept, F.col("__epoch").alias("mix_epoch"), F.least(done / F.col("__uses"), F.lit(1.0)).alias("mix_position")))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ CAPACITY = 2048
 MAX_STATES = 2500
 MAX_TRIES = 200
 BRANCHES = 3
-PLAN = "length long, first long, last long, copies long, sequence long, place long"
+PLAN = "length long, __first long, __last long, __copies long, __sequence long, __place long"
 
 Filling = tuple[int, ...]
 
@@ -121,7 +121,7 @@ def _places(plan: list[tuple[int, Filling]]) -> list[tuple[int, int, int, int, i
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``; all columns stay.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``; other columns stay.
 
     ``pieces`` is read twice, so it should be a stored table. Pieces of one
     length are numbered in many small groups whose sizes are then added up, so a
@@ -141,10 +141,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     within = Window.partitionBy("length", "__group").orderBy(*others)
     numbered = (dealt.withColumn("__number", F.row_number().over(within) - 1).join(sizes, ["length", "__group"])
                 .withColumn("__number", F.col("__number") + F.col("__before")))
-    return (numbered.join(places, "length").where("__number >= first AND __number < last")
-            .select(*pieces.columns,
-                    F.expr("sequence + (__number - first) DIV copies").alias("sequence_id"),
-                    F.expr("place + (__number - first) % copies * length").alias("offset")))
+    return (numbered.join(places, "length").where("__number >= __first AND __number < __last")
+            .select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")],
+                    F.expr("__sequence + (__number - __first) DIV __copies").alias("sequence_id"),
+                    F.expr("__place + (__number - __first) % __copies * length").alias("offset")))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -94,9 +94,11 @@ def top_products(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> Data
 
     Both inputs have ``id`` (long) and ``vector`` (array of whole numbers as
     doubles, exact while products stay below 2^53). A candidate with the query's
-    own id is left out, as are candidates of another width. Returns query_id,
-    rank (from 1), vec_id and score.
+    own id is left out, as are candidates of another width. Of rows that repeat an
+    id, the one with the least vector counts. Returns query_id, rank (from 1),
+    vec_id and score.
     """
+    queries, vectors = (rows.groupBy("id").agg(F.min("vector").alias("vector")) for rows in (queries, vectors))
     buckets = staged(_blocks(vectors, BUCKET), "buckets")
     asked = staged(_blocks(queries, BUCKET).select(*[F.col(c).alias(f"q_{c}") for c in
                                                      ("size", "width", "ids", "vectors")]), "query-blocks")
