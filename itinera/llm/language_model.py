@@ -17,6 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +156,11 @@ def train_weights(steps: list[DataFrame], spelling: np.ndarray) -> np.ndarray:
     weights = np.zeros((ROWS, CLASSES), np.float32)
     squares = np.full_like(weights, 1e-8)
     for texts in steps:
-        def gradient(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+        # Executors keep what they were sent until it is destroyed.
+        sent = texts.sparkSession.sparkContext.broadcast(weights)
+
+        def gradient(batches: Iterator[pd.DataFrame], sent: Broadcast = sent) -> Iterator[pd.DataFrame]:
+            weights = sent.value
             reader, total, n = Reader(spelling), np.zeros(ROWS * CLASSES), 0
             for batch in batches:
                 for data in reader.buffers(batch["text"].tolist()):
@@ -169,6 +174,7 @@ def train_weights(steps: list[DataFrame], spelling: np.ndarray) -> np.ndarray:
             yield pd.DataFrame({"n": [n], "total": [total.astype(np.float32).tobytes()]})
 
         parts = texts.coalesce(SUMS).mapInPandas(gradient, "n long, total binary").collect()
+        sent.destroy()
         n = max(sum(p["n"] for p in parts), 1)
         slope = sum((np.frombuffer(p["total"], np.float32) for p in parts), np.zeros(ROWS * CLASSES, np.float32))
         slope = slope.reshape(CLASSES, ROWS).T / n
