@@ -29,7 +29,7 @@ from itinera.sources.tables import read_table
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)"
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|object|textarea|select|title)"
                      r"(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/!?][^>]*\Z""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,10 +44,22 @@ _ARTICLE = frozenset({"article", "main"})
 # Blocks whose words may recur in the main text of many pages, such as a heading or a table cell.
 _PARTS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li summary td th tr".split())
 # Elements, and whole classes, ids and roles, that mark what is never main text, unless it holds the article.
-_NEVER = frozenset("nav footer aside form button menu dialog head".split())
+_NEVER = frozenset("nav footer aside form button menu dialog head svg math".split())
 _NEVER_NAMED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar "
                          "social sponsored subscribe".split())
+# Words that may stand beside those in a hyphenated name, as in site-footer; has-sidebar marks no sidebar.
+_BESIDE = frozenset("area bar block bottom box container global left links list main page post primary right secondary "
+                    "section site top widget wrapper".split())
+
+
+def never_text(marks: str) -> bool:
+    """Whether one of an element's class names, ids and roles marks what is never main text."""
+    for mark in marks.split():
+        parts = set(re.split("[-_]+", mark.strip("-_")))
+        if parts & _NEVER_NAMED and parts <= _NEVER_NAMED | _BESIDE:
+            return True
+    return False
 
 
 class Page:
@@ -67,7 +79,7 @@ class Page:
                 self.runs.append((stack[-1], None))
             elif name == "br":
                 self.runs.append((stack[-1], " "))
-            if not name or name in _VOID:
+            if not name or name in _VOID or name in ("svg", "math") and tag[3].endswith("/"):
                 continue
             if tag[1]:
                 self._close(stack, {name}, frozenset())
@@ -165,7 +177,7 @@ class Page:
             deleted[k] = (deleted[self.parents[k]] or name in _NEVER or hashes.get(k) in template
                           or name == "header" and not inside[k]
                           or bool(self.marks[k]) and name not in ("html", "body", "main")
-                          and not _NEVER_NAMED.isdisjoint(self.marks[k].split()))
+                          and never_text(self.marks[k]))
         blocks, line = [], []
         for k, text in [*self.runs, (0, None)]:
             if text is None:
