@@ -5,8 +5,11 @@ are first folded into one representative. Each representative gets 64 minimum
 hashes; every tree of the forest sorts them by its own sequence of these hashes,
 so that similar documents come to lie next to each other. In each sorted order,
 a region of documents that agree on a few leading hashes is compared within
-itself; a crowded region is first split by further hashes, and the neighbours
-across each split are compared too. Candidates are confirmed on their full sets.
+itself. A crowded region is first split by further hashes, which joins near
+copies but can part other pairs, as documents that share a long passage agree on
+many hashes without being alike. So the documents of crowded regions are also
+joined exactly, on the shingles that are rare among them. Candidates are
+confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -32,11 +35,13 @@ DEPTH = 8
 MIN_DEPTH = 3
 # Regions with more documents are split by the next hash of the key.
 REGION = 32
-# Pairs from this many trees are confirmed first; of the others, only those not yet in one component remain.
+# Direct pairs from this many trees are confirmed first; of the others, only those not yet in one component remain.
 FIRST_TREES = 2
 # A pair is a candidate when its estimated similarity is no lower than the threshold by more than this,
 # four standard deviations of the estimate; it counts as sure when higher by half as much.
 MARGIN = 0.2
+# Counters for how common a shingle is in crowded regions. They only order shingles, so sharing one does no harm.
+COUNTERS = 1 << 20
 # Size of the filter of candidate documents that every task holds: 8 MB. Its bits are stored in maps of 2^15.
 FILTER_BITS = 1 << 26
 MAP_BITS = 1 << 15
@@ -79,44 +84,61 @@ def _tree_key(tree: int) -> Column:
     return F.concat(*[F.substring("hashes", p + 1, 1) for k in order for p in (k, HASHES + k)])
 
 
-def _regions(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Slices of sorted keys to compare within: equal leading hashes, more of them where the region is crowded."""
+def _regions(keys: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+    """Slices of sorted keys to compare within, and whether each is part of a crowded region.
+
+    Equal leading hashes make a region; a crowded one is split by further hashes.
+    """
     todo = [(0, len(keys), 0)]
     while todo:
         a, b, depth = todo.pop()
         if depth >= MIN_DEPTH and b - a <= REGION:
-            yield a, b
-        elif depth == DEPTH:  # equal on all hashes: near copies, which any chain of comparisons joins
-            yield from ((k, min(k + REGION, b)) for k in range(a, b, REGION))
+            yield a, b, depth > MIN_DEPTH
+        elif depth == DEPTH:
+            yield from ((k, min(k + REGION, b), True) for k in range(a, b, REGION))
         else:
             cuts = np.flatnonzero(keys[a + 1:b, depth] != keys[a:b - 1, depth]) + a + 1
             todo.extend((x, y, depth + 1) for x, y in zip([a, *cuts], [*cuts, b], strict=True) if y - x > 1)
 
 
 def _pairs(ids: np.ndarray, keys: np.ndarray, sketches: np.ndarray, threshold: float) -> Iterator[tuple]:
-    """Candidate pairs of one sorted batch. Pairs joined by a path of sure pairs are left out."""
+    """Candidate pairs of one sorted batch, and whether each is direct: not already joined by a path of sure pairs.
+
+    Of crowded regions only direct pairs that are probably alike are given.
+    """
+    least = np.where(_crowded(keys, at_start=False), threshold + MARGIN / 4, threshold - MARGIN)
     near = np.flatnonzero((keys[1:, :MIN_DEPTH] == keys[:-1, :MIN_DEPTH]).all(axis=1))
     alike = (sketches[near] == sketches[near + 1]).mean(axis=1)
-    for k in near[alike >= threshold - MARGIN].tolist():
-        yield ids[k], ids[k + 1]
-    for a, b in _regions(keys):
+    for k in near[alike >= least[near]].tolist():
+        yield ids[k], ids[k + 1], True
+    for a, b, crowded in _regions(keys):
         if b - a < 3:
             continue  # neighbours are compared above
         own = sketches[a:b]
         alike = (own[:, None] == own[None]).mean(axis=2)
-        x, y = np.nonzero(np.triu(alike >= threshold - MARGIN, 1))
+        x, y = np.nonzero(np.triu(alike >= least[a], 1))
         group = list(range(b - a))
         for k in np.argsort(-alike[x, y], kind="stable").tolist():
             i, j = int(x[k]), int(y[k])
-            if group[i] != group[j]:
-                yield ids[a + i], ids[a + j]
-                if alike[i, j] >= threshold + MARGIN / 2:  # sure enough to stand for every other path
-                    old, new = group[j], group[i]
-                    group = [new if g == old else g for g in group]
+            direct = group[i] != group[j]
+            if direct or not crowded:
+                yield ids[a + i], ids[a + j], direct
+            if direct and alike[i, j] >= threshold + MARGIN / 2:  # sure enough to stand for every other path
+                old, new = group[j], group[i]
+                group = [new if g == old else g for g in group]
+
+
+def _crowded(keys: np.ndarray, at_start: bool) -> np.ndarray:
+    """Which rows of a sorted batch lie in a crowded region, or in one that may have begun in another task."""
+    region = np.concatenate([[0], (keys[1:, :MIN_DEPTH] != keys[:-1, :MIN_DEPTH]).any(axis=1).cumsum()])
+    return (np.bincount(region)[region] > REGION) | (at_start & (region == 0))
 
 
 def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of ids whose estimated similarity may reach ``threshold``, with the tree that found them.
+    """Pairs (a, b) of ids whose estimated similarity may reach ``threshold``, with whether to confirm them ``early``.
+
+    Documents of crowded regions, and of regions cut by the border of a task, are
+    also listed as pairs with themselves.
 
     ``signatures`` (doc_id, hashes) is read twice and should be a stored table.
     The sorted orders are cut into tasks by key and id, so a large group of
@@ -134,16 +156,75 @@ def candidate_pairs(signatures: DataFrame, threshold: float) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
-            batch = batch if last is None else pd.concat([last, batch])
+            at_start = last is None
+            batch = batch if at_start else pd.concat([last, batch])
             last = batch.tail(REGION)
             found = []
             for tree, part in batch.groupby("tree"):
+                ids = part["doc_id"].to_numpy()
                 keys = np.frombuffer(b"".join(part["key"]), ">u2").reshape(-1, DEPTH)
                 sketches = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, HASHES)
-                found += [(tree, *pair) for pair in _pairs(part["doc_id"].to_numpy(), keys, sketches, threshold)]
-            yield pd.DataFrame(found, columns=["tree", "a", "b"])
+                found += [(a, b, direct and tree < FIRST_TREES) for a, b, direct in _pairs(ids, keys, sketches, threshold)]
+                found += [(x, x, False) for x in ids[_crowded(keys, at_start)]]
+                at_start = False
+            yield pd.DataFrame(found, columns=["a", "b", "early"])
+        if last is not None and len(last):  # the next task may go on with the last region
+            region = list(zip(last["tree"], last["key"].str[:2 * MIN_DEPTH], strict=True))
+            found = [(x, x, False) for x, r in zip(last["doc_id"], region, strict=True) if r == region[-1]]
+            yield pd.DataFrame(found, columns=["a", "b", "early"])
+
+    return rows.mapInPandas(compare, f"a {kind}, b {kind}, early boolean")
+
 
-    return rows.mapInPandas(compare, f"tree int, a {kind}, b {kind}")
+def _commonness(texts: DataFrame, width: int) -> np.ndarray:
+    """For each counter the number of its shingles' occurrences, in steps of a quarter of a power of two."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher()
+        for batch in batches:
+            for text in batch["text"]:
+                counter, n = np.unique(hasher.shingles(text, width) % np.uint64(COUNTERS), return_counts=True)
+                yield pd.DataFrame({"counter": counter.astype(np.int64), "n": n})
+
+    counts = (texts.mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+              .where("n > 1").toArrow())  # a few MB at most
+    steps = np.zeros(COUNTERS, np.uint8)
+    steps[counts["counter"].to_numpy()] = 4 * np.log2(counts["n"].to_numpy())
+    return steps
+
+
+def rare_shingle_pairs(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs (a, b) from different groups that can reach a similarity of ``percent`` hundredths, and few others.
+
+    ``texts`` has doc_id, text and group. Shingles are put in one order for all
+    documents, rare ones first. Two similar sets then share one among their first:
+    the first fifth or so of the larger set (at 80 percent), and an even shorter
+    part of the smaller one. A passage that many documents share comes last in
+    this order, so it makes no pairs of documents that are too different.
+    """
+    kind, group_kind = (texts.schema[c].dataType.simpleString() for c in ("doc_id", "group"))
+    steps = _commonness(texts, width)
+
+    def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher()
+        for batch in batches:
+            for doc_id, group, text in zip(batch["doc_id"], batch["group"], batch["text"], strict=True):
+                found = hasher.shingles(text, width)
+                size = len(found)
+                found = found[np.lexsort((found, steps[found % np.uint64(COUNTERS)]))][:size - -(-percent * size // 100) + 1]
+                yield pd.DataFrame({"shingle": found.view(np.int64), "place": np.arange(len(found)), "size": size,
+                                    "doc_id": doc_id, "group": group})
+
+    rows = staged(texts.select("doc_id", "group", "text").mapInPandas(
+        first_shingles, f"shingle long, place long, size long, doc_id {kind}, group {group_kind}"), "rare-shingles")
+    # As the smaller set of a pair, a document needs only the places that leave room for the shared part.
+    smaller = rows.where((100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size"))
+    apart = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("shingle"))
+    x, y = smaller.join(apart, "shingle").alias("x"), rows.alias("y")
+    room = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return (x.join(y, "shingle").where("x.group <> y.group AND x.size <= y.size")
+            .where((100 + percent) * room >= percent * (F.col("x.size") + F.col("y.size")))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -192,19 +273,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signatures = staged(_signatures(docs, width), "signatures")
     texts = staged(signatures.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
                    .agg(F.min("doc_id").alias("doc_id"), F.min("hashes").alias("hashes")), "distinct-sets")
-    found = staged(candidate_pairs(texts, percent / 100).where("a <> b")
+    found = staged(candidate_pairs(texts, percent / 100)
                    .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .agg(F.min("tree").alias("tree")), "candidates")
+                   .agg(F.max("early").alias("early")), "candidates")
     involved = found.select(F.col("a").alias("doc_id")).union(found.select("b")).distinct()
     bodies = staged(texts_of(docs, involved), "candidate-texts")
 
-    first = staged(confirmed(found.where(F.col("tree") < FIRST_TREES), bodies, width, percent), "links")
+    first = staged(confirmed(found.where("early AND a <> b"), bodies, width, percent), "links")
     known = connected_components(first, "a", "b")
-    rest = (found.where(F.col("tree") >= FIRST_TREES)
+    rest = (found.where("NOT early AND a <> b")
             .join(known.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
             .join(known.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")))
     more = staged(confirmed(rest.select("a", "b"), bodies, width, percent), "links")
+    known = connected_components(known.toDF("a", "b").unionByName(more), "a", "b")
+
+    crowd = found.where("a = b").select(F.col("a").alias("doc_id"))
+    crowd = staged(bodies.join(crowd, "doc_id").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .select("doc_id", "text", F.coalesce("component", "doc_id").alias("group")), "crowd")
+    pairs = staged(rare_shingle_pairs(crowd, width, percent), "candidates")
+    more = staged(confirmed(pairs, crowd, width, percent), "links")
     joined = connected_components(known.toDF("a", "b").unionByName(more), "a", "b")
 
     groups = staged(texts.select("set_key", F.col("doc_id").alias("id")).join(joined, "id", "left")

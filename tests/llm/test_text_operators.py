@@ -48,6 +48,17 @@ def test_near_duplicates_match_brute_force(docs):
     assert got[0].kept and not got[40].kept and not got[41].kept and got[42].kept
 
 
+@pytest.mark.parametrize("copied", [14, 24])
+def test_near_duplicates_are_found_among_documents_that_share_a_passage(spark, copied):
+    # Made-up words: 300 shared ones and 50 of each document's own, so that two documents are 0.75 alike.
+    passage = [f"common{k}" for k in range(300)]
+    own = [[f"w{d}x{k}" for k in range(50)] for d in range(4000)]
+    own += [own[d][:copied] + [f"v{d}x{k}" for k in range(50 - copied)] for d in range(200)]
+    texts = spark.createDataFrame([(d, " ".join(passage + words)) for d, words in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(texts.repartition(8), width=1).collect()}
+    assert got == {d: d if d < 4000 else d - 4000 for d in range(4200)}
+
+
 def test_packing_is_an_exact_round_trip(docs):
     pieces = token_pieces(docs, 512, with_ids=True).cache()
     packed = pack(pieces, 512)
@@ -141,6 +152,16 @@ def test_page_text_keeps_articles_in_named_wrappers():
     assert Page("<div class='content with-comments'><p>Text</div><div class='big ad'>Buy</div>").text(set()) == "Text"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>Before <svg class=i/> after</p><p>More <math/>text</p>", "Before after\nMore text"),
+    ("<p>Before <svg><path d='m0'/><text>no</text></svg>after</p><p>More</p>", "Before after\nMore"),
+    ("<div class='cookie-notice'>We use cookies</div><p>Text</p><div class='site-footer'>Imprint</div>", "Text"),
+    ("<div class='has-sidebar'><p id=related-work>Text</p></div>", "Text"),
+])
+def test_page_text_of_a_lone_page(page, text):
+    assert Page(page).text(set()) == text
+
+
 def test_page_text_keeps_copies_and_recurring_words_without_article(spark):
     page = "<body><div><p>Home and contact</div><div><h2>Summary</h2><p>Text {0} is <b>very</b> long, {0} words</div>"
     rows = [(k, f"https://a.example/{k}", page.format(k)) for k in range(8)]
