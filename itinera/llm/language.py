@@ -123,7 +123,8 @@ def fit_languages(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -
     """Learn a profile of each non-NULL ``lang`` from about ``rows_per_language`` of its texts, picked by hash."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     rates = known.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count(F.lit(1))).alias("rate"))
-    sample = staged(known.join(rates, "lang").where(unit_hash("doc_id", seed=5) < F.col("rate"))
+    # One row for each language, of which every task later holds a whole profile.
+    sample = staged(known.join(F.broadcast(rates), "lang").where(unit_hash("doc_id", seed=5) < F.col("rate"))
                     .select("lang", "text"), "language-sample")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
