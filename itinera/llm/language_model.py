@@ -7,7 +7,7 @@ word has its smoothed relative frequency in the whole training corpus. Classes
 follow from spelling, so unknown words have one too; one more class stands for
 repeating the last word. Classes and weights start from a sample; then all
 training texts are read whole, once for the classes and once, in large batches,
-for gradient steps whose sums Spark collects from all tasks.
+for gradient steps whose sums Spark adds up over all tasks.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ STARTING_TEXTS = 3000
 STEPS = 12
 # Batches that all training documents are then dealt into, for one step each.
 BATCHES = 12
-# Tasks whose sums, 2 MB each, are collected together.
+# Tasks that sum over the texts of a step, 2 MB each, and tasks that add these sums up.
 SUMS = 96
+ADDERS = 8
 RATE = 1.0
 # Documents in a block that is scored together, and bytes of text worked on at a time.
 BLOCK_DOCS = 3000
@@ -130,6 +131,28 @@ def spelling_groups(texts: list[bytes]) -> np.ndarray:
     return spelling.T.astype(np.float32).copy()
 
 
+def _sum_rows(matrix: np.ndarray, n: int = 0) -> pd.DataFrame:
+    """A task's sums as one record for each row of ``matrix``, with the number of words they are from."""
+    return pd.DataFrame({"row": range(len(matrix)), "n": n, "total": [r.astype(np.float32).tobytes() for r in matrix]})
+
+
+def _added(sums: DataFrame, rows: int, width: int) -> tuple[int, np.ndarray]:
+    """The total of all tasks' sums, added up by Spark, so that the driver gets a single matrix."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        words: dict[int, int] = {}
+        for batch in batches:
+            for row, n, total in zip(batch["row"], batch["n"], batch["total"], strict=True):
+                words[row] = words.get(row, 0) + n
+                totals[row] = totals.get(row, 0) + np.frombuffer(total, np.float32).astype(float)
+        yield pd.DataFrame({"row": list(totals), "n": list(words.values()), "total": [t.tobytes() for t in totals.values()]})
+
+    matrix, n = np.zeros((rows, width)), 0
+    for r in sums.repartition(ADDERS, "row").mapInPandas(add, "row int, n long, total binary").collect():
+        matrix[r["row"]], n = np.frombuffer(r["total"]), r["n"]
+    return n, matrix
+
+
 def regrouped(texts: DataFrame, spelling: np.ndarray) -> np.ndarray:
     """The spelling of each group, from all texts that fit it best."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,11 +162,10 @@ def regrouped(texts: DataFrame, spelling: np.ndarray) -> np.ndarray:
                 codes = np.frombuffer(b" " + text.encode("utf-8", "surrogatepass").lower() + b" ", np.uint8)
                 pairs = np.bincount(codes[:-1].astype(np.int64) << 8 | codes[1:], minlength=1 << 16)
                 centres[(pairs.astype(np.float32) @ spelling).argmax()] += pairs
-        yield pd.DataFrame({"centres": [centres.astype(np.float32).tobytes()]})
+        yield _sum_rows(centres)
 
-    parts = texts.coalesce(SUMS).mapInPandas(count, "centres binary").collect()
-    centres = sum((np.frombuffer(p[0], np.float32).astype(float) for p in parts), np.zeros(GROUPS << 16))
-    centres = centres.reshape(GROUPS, -1)
+    sums = texts.coalesce(SUMS).mapInPandas(count, "row int, n long, total binary")
+    _, centres = _added(sums, GROUPS, 1 << 16)
     everywhere = centres.sum(axis=0) + 0.01
     return _log_spelling(centres, everywhere / everywhere.sum()).T.astype(np.float32).copy()
 
@@ -171,13 +193,12 @@ def train_weights(steps: list[DataFrame], spelling: np.ndarray) -> np.ndarray:
                     for k in range(CLASSES):
                         for r in rows:
                             total[k * ROWS:(k + 1) * ROWS] += np.bincount(r, error[:, k], ROWS)
-            yield pd.DataFrame({"n": [n], "total": [total.astype(np.float32).tobytes()]})
+            yield _sum_rows(total.reshape(CLASSES, ROWS), n)
 
-        parts = texts.coalesce(SUMS).mapInPandas(gradient, "n long, total binary").collect()
+        sums = texts.coalesce(SUMS).mapInPandas(gradient, "row int, n long, total binary")
+        n, slope = _added(sums, CLASSES, ROWS)
         sent.destroy()
-        n = max(sum(p["n"] for p in parts), 1)
-        slope = sum((np.frombuffer(p["total"], np.float32) for p in parts), np.zeros(ROWS * CLASSES, np.float32))
-        slope = slope.reshape(CLASSES, ROWS).T / n
+        slope = slope.T.astype(np.float32) / max(n, 1)
         squares += slope ** 2
         weights = weights - RATE * slope / np.sqrt(squares)
     return weights
