@@ -8,8 +8,8 @@ a region of documents that agree on a few leading hashes is compared within
 itself. A crowded region is first split by further hashes, which joins near
 copies but can part other pairs, as documents that share a long passage agree on
 many hashes without being alike. So the documents of crowded regions are also
-joined exactly, on the shingles that are rare among them. Candidates are
-confirmed on their full sets.
+joined exactly: blocks of similar documents that share shingles rare among them
+are compared as a whole. All links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ FIRST_TREES = 2
 MARGIN = 0.2
 # Counters for how common a shingle is in crowded regions. They only order shingles, so sharing one does no harm.
 COUNTERS = 1 << 20
+# Shingles in a block of similar documents of crowded regions: 1 MB. Two blocks are compared by so many shingles at a time.
+BLOCK = 1 << 17
+COLUMNS = 1 << 12
 # Size of the filter of candidate documents that every task holds: 8 MB. Its bits are stored in maps of 2^15.
 FILTER_BITS = 1 << 26
 MAP_BITS = 1 << 15
@@ -192,39 +195,125 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return steps
 
 
-def rare_shingle_pairs(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """All pairs (a, b) from different groups that can reach a similarity of ``percent`` hundredths, and few others.
+def crowd_blocks(texts: DataFrame, width: int) -> DataFrame:
+    """Documents in blocks of similar ones: doc_id, group, size, block and shingles, those rare among ``texts`` first.
 
-    ``texts`` has doc_id, text and group. Shingles are put in one order for all
-    documents, rare ones first. Two similar sets then share one among their first:
-    the first fifth or so of the larger set (at 80 percent), and an even shorter
-    part of the smaller one. A passage that many documents share comes last in
-    this order, so it makes no pairs of documents that are too different.
+    ``texts`` has doc_id, text and group. Near copies have their most common
+    shingle in common, or one of a few. A block holds about ``BLOCK`` shingles,
+    however many documents there are of a kind.
     """
     kind, group_kind = (texts.schema[c].dataType.simpleString() for c in ("doc_id", "group"))
     steps = _commonness(texts, width)
 
-    def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
-            for doc_id, group, text in zip(batch["doc_id"], batch["group"], batch["text"], strict=True):
-                found = hasher.shingles(text, width)
-                size = len(found)
-                found = found[np.lexsort((found, steps[found % np.uint64(COUNTERS)]))][:size - -(-percent * size // 100) + 1]
-                yield pd.DataFrame({"shingle": found.view(np.int64), "place": np.arange(len(found)), "size": size,
-                                    "doc_id": doc_id, "group": group})
+            found = [hasher.shingles(text, width) for text in batch["text"]]
+            found = [x[np.lexsort((x, steps[x % np.uint64(COUNTERS)]))] for x in found]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "group": batch["group"], "size": [len(x) for x in found],
+                                "common": [x[-1:].view(np.int64).sum() for x in found],
+                                "shingles": [x.tobytes() for x in found]})
 
     rows = staged(texts.select("doc_id", "group", "text").mapInPandas(
-        first_shingles, f"shingle long, place long, size long, doc_id {kind}, group {group_kind}"), "rare-shingles")
+        order, f"doc_id {kind}, group {group_kind}, size long, common long, shingles binary")
+        .where("size > 0").withColumn("length", F.floor(4 * F.log2("size"))), "rare-shingles")
+    large = rows.groupBy("common", "length").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks")).where("blocks > 1")
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
+    return (rows.join(F.broadcast(large), ["common", "length"], "left")
+            .select("doc_id", "group", "size", F.xxhash64("common", "length", part).alias("block"), "shingles"))
+
+
+def block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of blocks that may hold similar documents of different groups, a block with itself included.
+
+    Two similar sets share a shingle among their first, rare ones: the first
+    fifth or so of the larger set (at 80 percent), and an even shorter part of
+    the smaller one. A passage that many documents share comes last in their
+    order, so it makes no pairs of blocks whose documents are too different.
+    """
+    group_kind = blocks.schema["group"].dataType.simpleString()
+
+    def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            size = batch["size"].to_numpy()
+            n = size + percent * size // -100 + 1
+            row = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            first = b"".join(x[:8 * k] for x, k in zip(batch["shingles"], n.tolist(), strict=True))
+            yield pd.DataFrame({"shingle": np.frombuffer(first, np.int64), "size": size[row], "room": size[row] - place,
+                                "block": batch["block"].to_numpy()[row], "group": batch["group"].to_numpy()[row]})
+
+    rows = blocks.select("group", "size", "block", "shingles").mapInPandas(
+        first_shingles, f"shingle long, size long, room long, block long, group {group_kind}")
     # As the smaller set of a pair, a document needs only the places that leave room for the shared part.
-    smaller = rows.where((100 + percent) * (F.col("size") - F.col("place")) >= 2 * percent * F.col("size"))
-    apart = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("shingle"))
-    x, y = smaller.join(apart, "shingle").alias("x"), rows.alias("y")
-    room = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    return (x.join(y, "shingle").where("x.group <> y.group AND x.size <= y.size")
-            .where((100 + percent) * room >= percent * (F.col("x.size") + F.col("y.size")))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    smaller = (100 + percent) * F.col("room") >= 2 * percent * F.col("size")
+    rows = staged(rows.groupBy("shingle", "block").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("room").alias("room"),
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max(smaller).alias("smaller")), "shingles-of-blocks")
+    apart = rows.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high")
+    x, y = rows.where("smaller").join(apart.select("shingle"), "shingle").alias("x"), rows.alias("y")
+    return (x.join(y, "shingle").where("least(x.low, y.low) <> greatest(x.high, y.high) AND x.least <= y.most")
+            .where((100 + percent) * F.least("x.room", "y.room") >= percent * (F.col("x.least") + F.col("y.least")))
+            .select(F.least("x.block", "y.block").alias("a"), F.greatest("x.block", "y.block").alias("b")).distinct())
+
+
+def shared_counts(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    sides = [np.frombuffer(b"".join(side), np.uint64) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), [len(x) // 8 for x in side]) for side in (left, right)]
+    shared = np.intersect1d(*sides)
+    total = np.zeros((len(left), len(right)), np.float32)
+    if not len(shared):
+        return total
+    places = [np.minimum(np.searchsorted(shared, x), len(shared) - 1) for x in sides]
+    known = [shared[at] == x for at, x in zip(places, sides, strict=True)]
+    for k in range(0, len(shared), COLUMNS):
+        parts = []
+        for side, row, at, found in zip((left, right), rows, places, known, strict=True):
+            here = found & (at >= k) & (at < k + COLUMNS)
+            parts.append(np.zeros((len(side), min(COLUMNS, len(shared) - k)), np.float32))
+            parts[-1][row[here], at[here] - k] = 1
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Some of the links between rows and columns, which join all that the links join."""
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    for start in np.flatnonzero(rows).tolist():
+        todo = [start] if rows[start] else []
+        rows[start] = False
+        while todo:
+            i = todo.pop()
+            for j in np.flatnonzero(linked[i] & columns).tolist():
+                yield i, j
+                more = np.flatnonzero(linked[:, j] & rows).tolist()
+                yield from ((k, j) for k in more)
+                rows[more] = columns[j] = False
+                todo += more
+
+
+def links_between_groups(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all groups with documents at least ``percent`` hundredths alike on their full sets.
+
+    Blocks of documents are compared as a whole, so a large group of near copies
+    makes few rows, and only as many links are given as it takes to join the groups.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    blocks = staged(crowd_blocks(texts, width), "blocks")
+    pairs = staged(block_pairs(blocks, percent), "block-pairs")
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        x, y = part[part["block"] == part["a"]], part[part["block"] == part["b"]]
+        both = shared_counts(x["shingles"].tolist(), y["shingles"].tolist())
+        size = x["size"].to_numpy()[:, None] + y["size"].to_numpy()
+        linked = (100 + percent) * both.astype(np.int64) >= percent * size
+        linked &= x["group"].to_numpy()[:, None] != y["group"].to_numpy()
+        ids, others = x["doc_id"].to_numpy(), y["doc_id"].to_numpy()
+        return pd.DataFrame([(ids[i], others[j]) for i, j in spanning_links(linked)], columns=["a", "b"])
+
+    members = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")).join(blocks, "block")
+    return members.groupBy("a", "b").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -291,8 +380,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowd = found.where("a = b").select(F.col("a").alias("doc_id"))
     crowd = staged(bodies.join(crowd, "doc_id").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                    .select("doc_id", "text", F.coalesce("component", "doc_id").alias("group")), "crowd")
-    pairs = staged(rare_shingle_pairs(crowd, width, percent), "candidates")
-    more = staged(confirmed(pairs, crowd, width, percent), "links")
+    more = staged(links_between_groups(crowd, width, percent), "links")
     joined = connected_components(known.toDF("a", "b").unionByName(more), "a", "b")
 
     groups = staged(texts.select("set_key", F.col("doc_id").alias("id")).join(joined, "id", "left")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from itinera.llm import language_model
+from itinera.llm import language_model, near_duplicates as near_duplicates_module
 from itinera.llm.html_text import Page, extract_text
 from itinera.llm.language import fit_languages
 from itinera.llm.language_model import score_documents
@@ -16,6 +17,7 @@ from itinera.llm.mixing import mix_sources
 from itinera.llm.near_duplicates import near_duplicates
 from itinera.llm.packing import pack, pack_documents, plan_packing, sequences
 from itinera.llm.quality import fit_quality
+from itinera.llm.staging import staged
 from itinera.llm.tokens import token_pieces
 from itinera.llm.toxicity import WindowDistance, fit_toxicity
 
@@ -59,6 +61,33 @@ def test_near_duplicates_are_found_among_documents_that_share_a_passage(spark, c
     assert got == {d: d if d < 4000 else d - 4000 for d in range(4200)}
 
 
+def test_many_near_copies_are_joined_without_listing_their_pairs(spark, monkeypatch):
+    # Made-up words: copies of one text, each with 5 or 10 of its 100 words changed, so that some pairs are links and others not.
+    pick, n = random.Random(5), 1500
+    words = [[f"w{k}" for k in range(100)] for _ in range(n)]
+    for d, own in enumerate(words):
+        for k in pick.sample(range(100), pick.choice((5, 10))):
+            own[k] = f"v{d}x{k}"
+    rows_of_pairs = []
+
+    def counted(df, step):
+        table = staged(df, step)
+        if {"a", "b"} <= set(table.columns):
+            rows_of_pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates_module, "staged", counted)
+    texts = spark.createDataFrame([(d, " ".join(own)) for d, own in enumerate(words)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(texts.repartition(8), width=1).collect()}
+    kept = np.array([[w[0] == "w" for w in own] for own in words], np.float32)
+    both = kept @ kept.T
+    linked, expected = 180 * both >= 80 * 200, np.arange(n)
+    while (least := np.where(linked, expected, n).min(axis=1)).tolist() != expected.tolist():
+        expected = least
+    assert got == dict(enumerate(expected.tolist())) and 1 < len(set(got.values())) < n
+    assert max(rows_of_pairs) < 20 * n
+
+
 def test_packing_is_an_exact_round_trip(docs):
     pieces = token_pieces(docs, 512, with_ids=True).cache()
     packed = pack(pieces, 512)
