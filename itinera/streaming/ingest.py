@@ -18,11 +18,8 @@ def start_event_ingest(deliveries: DataFrame, log_path: str, quarantine_path: st
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ingest_deliveries(batch, log_path, quarantine_path, batch_id=f"{name}-{batch_id:012d}")
-        finally:
-            batch.unpersist()
+        # Reading the few landed files again costs less than a copy of the whole batch in memory.
+        ingest_deliveries(batch, log_path, quarantine_path, batch_id=f"{name}-{batch_id:012d}")
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from itinera.operators.events import current_state
 from itinera.operators.payments import stage_payments
-from itinera.sources.event_log import read_log, split_valid
+from itinera.sources.event_log import ingest_deliveries, read_log, split_valid
 from itinera.sources.staging import read_staged
 from itinera.sources.tables import read_table
 from itinera.streaming.dedup import start_dedup
 from itinera.streaming.ingest import start_event_ingest
 from itinera.streaming.sources import event_stream, payment_stream
-from itinera.streaming import state
+from itinera.streaming import ingest, state
 from itinera.streaming.state import compact_changes, read_current_state, start_current_state
 from itinera.streaming.upsert import apply_payment_batch, start_payment_upsert
 
@@ -37,6 +37,20 @@ def test_stream_ingest_matches_batch(spark, scratch, data_root):
     assert multiset(read_log(spark, log), cols) == multiset(valid, cols)
 
 
+def test_stream_ingest_keeps_no_copy_of_its_batches_in_memory(spark, scratch, data_root, monkeypatch):
+    cached = []
+
+    def watched(batch, *args, **kwargs):
+        cached.append(batch.is_cached)
+        return ingest_deliveries(batch, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "ingest_deliveries", watched)
+    landing, log, bad, ckpt = (f"{scratch}/{n}" for n in ("landing", "log", "bad", "ckpt"))
+    read_table(spark, f"{data_root}/sf0.001", "bi_events").write.parquet(landing)
+    start_event_ingest(event_stream(spark, landing), log, bad, ckpt).awaitTermination()
+    assert cached == [False]
+
+
 def test_stream_dedup_emits_each_event_once(spark, scratch, data_root):
     events = read_table(spark, f"{data_root}/odd", "bi_events")
     landing, out, ckpt = (f"{scratch}/{n}" for n in ("landing", "out", "ckpt"))
