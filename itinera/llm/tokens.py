@@ -18,8 +18,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Closes every document.
 END_ID = 0
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-# Texts are worked on in groups of about this many bytes.
-SLICE_BYTES = 1 << 23
+# Texts are worked on in groups of about this many bytes; a worker's memory grows by some 30 times as much.
+SLICE_BYTES = 1 << 21
 WORDS_AT_ONCE = 1_000
 # White space as any of the tokenizers may see it.
 _WHITE = r"\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -40,6 +41,18 @@ def test_slices_cover_a_batch():
     assert [b["text"].to_pylist() for b in slices(batch, most=5)] == [["abc", None], ["x" * 50], ["", "ab"]]
 
 
+def test_encoding_a_large_batch_takes_little_memory():
+    # Made-up texts of 6 MB, most of whose words differ.
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{d}x{k}" for k in range(1000)) for d in range(650)]})
+    encode = ByteLevelEncoder(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), special_text=True, most=1000)
+    tracemalloc.start()
+    for part in slices(batch):
+        encode_texts(part["text"], encode)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110e6
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("ids", [[], [0], [0, 0, 0], [1, 2, 3, 70_000], [2**32 - 1, 5], list(range(1000))])
 def test_planes_round_trip(ids, plane_bits):
